@@ -58,7 +58,7 @@ def running_totals(
     first_key = F.max(key) if descending else F.min(key)
     totals = keyed.groupBy("_range").agg(
         *[F.sum(s).alias(f"_tot_{s}") for s in sums],
-        F.count(F.lit(1)).alias("_tot_n"),
+        F.count(F.lit(1)).alias("_tot_rows"),
         first_key.alias("_first"),
     )
     range_order = F.col("_range").desc() if descending else F.col("_range").asc()
@@ -66,13 +66,13 @@ def running_totals(
     offsets = totals.select(
         "_range",
         *[F.coalesce(F.sum(f"_tot_{s}").over(before), F.lit(0)).alias(f"_off_{s}") for s in sums],
-        F.coalesce(F.sum("_tot_n").over(before), F.lit(0)).alias("_off_n"),
+        F.coalesce(F.sum("_tot_rows").over(before), F.lit(0)).alias("_off_rows"),
         F.lead("_first").over(Window.orderBy(range_order)).alias("_next_first"),
     )
     out = local.join(F.broadcast(offsets), "_range")
     return out.select(
         *[c for c in df.columns],
         *[(F.col(f"_cum_{s}") + F.col(f"_off_{s}")).alias(f"cum_{s}") for s in sums],
-        (F.col("_off_n") + F.col("_rn") - 1).cast("long").alias("rank"),
+        (F.col("_off_rows") + F.col("_rn") - 1).cast("long").alias("rank"),
         F.coalesce(F.col("_next"), F.col("_next_first")).alias("next_key"),
     )
