@@ -112,3 +112,49 @@ def applicant_gpa_logistic(spark: SparkSession, tables_dir: str, reg: float = 0.
     labelled = indexer(["risk"], ["label"]).fit(df).transform(df)
     model = fit_logistic(labelled, ["gpa"], "label", reg=reg, l1_ratio=0.0, max_iter=EXACT_MAX_ITER, tol=EXACT_TOL)
     return coefficients(spark, model, ["gpa"])
+
+
+# Reference SQL of the exact jobs above (checks, not used by the jobs).
+LEVELS_SQL = "\nUNION ALL\n".join(
+    f"SELECT '{c}' AS feature, {c} AS level, count(*) AS n FROM applicants GROUP BY {c}" for c in CATEGORY_COLUMNS
+)
+CATEGORY_INDEX_SQL = f"""WITH levels AS ({LEVELS_SQL})
+SELECT feature, level, n, CAST(row_number() OVER (PARTITION BY feature ORDER BY n DESC, level) - 1 AS DOUBLE) AS index
+FROM levels WHERE level IS NOT NULL"""
+KEYED_SPLIT_SQL = """SELECT obs, CASE WHEN ('0x' || substr(md5('42:' || CAST(obs AS VARCHAR)), 1, 8))::UBIGINT / 4294967296.0 < 0.7
+  THEN 'train' ELSE 'test' END AS side FROM applicants"""
+ASSEMBLED_FEATURES_SQL = """WITH complete AS (
+  SELECT * FROM applicants WHERE gender IS NOT NULL AND major IS NOT NULL AND age IS NOT NULL
+    AND gpa IS NOT NULL AND hrs IS NOT NULL AND risk IS NOT NULL
+), g AS (
+  SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS gi FROM complete GROUP BY gender
+), m AS (
+  SELECT major, row_number() OVER (ORDER BY count(*) DESC, major) - 1 AS mi FROM complete GROUP BY major
+)
+SELECT obs, [CAST(gi AS DOUBLE), CAST(mi AS DOUBLE), CAST(age AS DOUBLE), gpa, hrs] AS features,
+  ['gender_index', 'major_index', 'age', 'gpa', 'hrs'] AS feature_names
+FROM complete JOIN g USING (gender) JOIN m USING (major)"""
+_GPA_CURVE_SQL = """s AS (
+  SELECT 4 - gpa AS score, CASE WHEN risk = 'high' THEN 1 ELSE 0 END AS y FROM applicants
+  WHERE gpa IS NOT NULL AND risk IS NOT NULL
+), c AS (
+  SELECT score, CAST(sum(y) AS DOUBLE) AS p, CAST(sum(1 - y) AS DOUBLE) AS n FROM s GROUP BY score
+), r AS (
+  SELECT score, p, n, sum(p) OVER (ORDER BY score DESC) AS tp, sum(n) OVER (ORDER BY score DESC) AS fp,
+    row_number() OVER (ORDER BY score DESC) AS rk FROM c
+), t AS (SELECT sum(p) AS tot_p, sum(n) AS tot_n, count(*) AS d FROM c)"""
+GPA_ROC_CURVE_SQL = f"""WITH {_GPA_CURVE_SQL}
+SELECT 0 AS point, 0.0 AS fpr, 0.0 AS tpr
+UNION ALL SELECT CAST(rk AS INTEGER), fp / tot_n, tp / tot_p FROM r, t
+UNION ALL SELECT CAST(d + 1 AS INTEGER), 1.0, 1.0 FROM t"""
+GPA_AUC_SQL = f"""WITH {_GPA_CURVE_SQL}
+SELECT CAST(max(tot_p) AS BIGINT) AS n_pos, CAST(max(tot_n) AS BIGINT) AS n_neg,
+  sum(n * (tp - p / 2.0)) / (max(tot_p) * max(tot_n)) AS auc FROM r, t"""
+GPA_PR_CURVE_SQL = f"""WITH {_GPA_CURVE_SQL}
+SELECT 0 AS point, 0.0 AS recall, tp / (tp + fp) AS precision FROM r WHERE rk = 1
+UNION ALL SELECT CAST(rk AS INTEGER), tp / tot_p, tp / (tp + fp) FROM r, t"""
+GPA_THRESHOLD_METRICS_SQL = f"""WITH {_GPA_CURVE_SQL}, m AS (
+  SELECT score, tp / (tp + fp) AS precision, tp / tot_p AS recall FROM r, t
+)
+SELECT score AS threshold, precision, recall,
+  CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1 FROM m"""

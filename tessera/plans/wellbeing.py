@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.operators.encoding import double_array
 from tessera.operators.linear import coefficients, fit_linear, residual_range, rmse
 from tessera.operators.stats import column_stats, correlation_matrix
+from tessera.plans import sqltext
 from tessera.session import read_table
 
 COLUMNS = ["satisfy", "age", "illness", "anxiety"]
@@ -87,3 +88,14 @@ def wellbeing_residual_range(spark: SparkSession, tables_dir: str) -> DataFrame:
 def wellbeing_model_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and root mean squared error of the satisfaction regression."""
     return rmse(satisfaction_fit(spark, tables_dir).scored)
+
+
+# Reference SQL of the exact jobs above (checks, not used by the jobs).
+_COMPLETE_SQL = "complete AS (SELECT * FROM wellbeing_survey WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in COLUMNS) + ")"
+COLUMN_STATS_SQL = sqltext.with_source(_COMPLETE_SQL, sqltext.column_stats_sql("complete", COLUMNS))
+CORRELATION_MATRIX_SQL = sqltext.with_source(_COMPLETE_SQL, sqltext.correlation_sql("complete", COLUMNS))
+THREE_FEATURE_VECTOR_SQL = sqltext.with_source(
+    _COMPLETE_SQL,
+    "SELECT respondent, [CAST(age AS DOUBLE), CAST(illness AS DOUBLE), CAST(anxiety AS DOUBLE)] AS features, "
+    "CAST(satisfy AS DOUBLE) AS label FROM complete",
+)

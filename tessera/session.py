@@ -25,18 +25,21 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 def shared_root(spark: SparkSession) -> str:
     """The shared folder named by ``spark.checkpoint.dir``.
 
-    The Spark context's reliable checkpoint directory is set from it when the
-    context has none yet, so ``DataFrame.checkpoint()`` works as well.
+    When that setting is absent, the context's checkpoint directory (set with
+    ``SparkContext.setCheckpointDir``) is used.  The context's directory is
+    set from the setting when it has none yet, so ``DataFrame.checkpoint()``
+    works as well.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; point it at a folder shared by all executors"
-        )
     sc = spark.sparkContext
-    if sc.getCheckpointDir() is None:
-        sc.setCheckpointDir(root)
-    return root.rstrip("/")
+    root = spark.conf.get("spark.checkpoint.dir", None)
+    if root:
+        if sc.getCheckpointDir() is None:
+            sc.setCheckpointDir(root)
+        return root.rstrip("/")
+    current = sc.getCheckpointDir()
+    if current:
+        return current.rstrip("/")
+    raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 
 def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:

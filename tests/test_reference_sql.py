@@ -1,0 +1,63 @@
+"""Jobs with an exact answer compared with reference SQL run by DuckDB.
+
+Every job here has a result that plain SQL states exactly: parsing,
+quarantine, recoding, statistics, correlations, levels, indexes, keyed
+splits and exact curves.  DuckDB runs the SQL over the same Parquet tables,
+registered as views under their names; results are compared without regard
+to row order, with a small float tolerance.
+"""
+
+from __future__ import annotations
+
+import glob
+import os
+
+import duckdb
+import pytest
+
+from tessera.plans import applicants, births, commute, faces, pixels, shelters, vehicles, wellbeing
+from tests.conftest import assert_same_rows
+
+CASES = [
+    (commute.commute_bad_lines, commute.BAD_LINES_SQL),
+    (commute.commute_recoded_table, commute.RECODED_TABLE_SQL),
+    (commute.commute_correlation_matrix, commute.CORRELATION_MATRIX_SQL),
+    (vehicles.vehicle_lines_check, vehicles.LINES_CHECK_SQL),
+    (vehicles.vehicle_profile, vehicles.PROFILE_SQL),
+    (vehicles.vehicle_correlation_matrix, vehicles.CORRELATION_MATRIX_SQL),
+    (shelters.shelter_aligned_parse, shelters.ALIGNED_PARSE_SQL),
+    (shelters.shelter_csv_export, shelters.CSV_EXPORT_SQL),
+    (births.birth_records_parse, births.RECORDS_PARSE_SQL),
+    (births.birth_complete_records, births.COMPLETE_RECORDS_SQL),
+    (faces.face_vectors_parse, faces.VECTORS_PARSE_SQL),
+    (wellbeing.wellbeing_column_stats, wellbeing.COLUMN_STATS_SQL),
+    (wellbeing.wellbeing_correlation_matrix, wellbeing.CORRELATION_MATRIX_SQL),
+    (wellbeing.wellbeing_three_feature_vector, wellbeing.THREE_FEATURE_VECTOR_SQL),
+    (pixels.pixel_channel_stats_per_image, pixels.CHANNEL_STATS_PER_IMAGE_SQL),
+    (applicants.applicants_levels, applicants.LEVELS_SQL),
+    (applicants.applicants_category_index, applicants.CATEGORY_INDEX_SQL),
+    (applicants.applicants_keyed_split, applicants.KEYED_SPLIT_SQL),
+    (applicants.applicants_assembled_features, applicants.ASSEMBLED_FEATURES_SQL),
+    (applicants.applicants_gpa_roc_curve, applicants.GPA_ROC_CURVE_SQL),
+    (applicants.applicants_gpa_auc, applicants.GPA_AUC_SQL),
+    (applicants.applicants_gpa_pr_curve, applicants.GPA_PR_CURVE_SQL),
+    (applicants.applicants_gpa_threshold_metrics, applicants.GPA_THRESHOLD_METRICS_SQL),
+]
+
+
+def duckdb_rows(tables_dir: str, sql: str) -> tuple[list, list]:
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    return cols, cur.fetchall()
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql(spark, tables_small, job, sql):
+    df = job(spark, tables_small)
+    cols, expected = duckdb_rows(tables_small, sql)
+    assert df.columns == cols
+    assert_same_rows(df.collect(), expected)
