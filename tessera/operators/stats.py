@@ -19,20 +19,11 @@ def _long(rows: list[Column]) -> Column:
     return F.explode(F.array(*rows)).alias("r")
 
 
-def column_stats(
-    df: DataFrame,
-    cols: Sequence[str],
-    by: Sequence[str] = (),
-    feature_col: str = "feature",
-    with_position: bool = False,
-) -> DataFrame:
-    """Mean, sample variance and non-zero count of every column in one pass.
+def stats_aggregates(cols: Sequence[str]) -> list[Column]:
+    """Aggregate columns holding count, mean, sample variance and non-zero count of ``cols``.
 
-    Output: ``by`` columns, ``feature`` (the column name), optionally its
-    1-based ``position``, then ``n`` (non-null values), ``mean``,
-    ``variance`` (divisor n - 1, and 0 when n = 1) and ``nonzeros``.
-    Grouping by ``by`` aggregates partially in each task first, so a group
-    holding a large share of the rows never lands in one task whole.
+    They are mergeable aggregates, so they work as partial aggregates in a
+    batch job and as running state in a streaming aggregation.
     """
     aggs = []
     for i, c in enumerate(cols):
@@ -43,7 +34,17 @@ def column_stats(
             F.var_samp(x).alias(f"v{i}"),
             F.count_if(x != 0).alias(f"z{i}"),
         ]
-    grouped = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    return aggs
+
+
+def stats_long(
+    wide: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str] = (),
+    feature_col: str = "feature",
+    with_position: bool = False,
+) -> DataFrame:
+    """Turn the wide result of :func:`stats_aggregates` into one row per column."""
     rows = []
     for i, c in enumerate(cols):
         n = F.col(f"n{i}")
@@ -57,8 +58,27 @@ def column_stats(
             F.col(f"z{i}").alias("nonzeros"),
         ]
         rows.append(F.struct(*fields))
-    out = grouped.select(*by, _long(rows))
-    return out.select(*by, "r.*")
+    return wide.select(*by, _long(rows)).select(*by, "r.*")
+
+
+def column_stats(
+    df: DataFrame,
+    cols: Sequence[str],
+    by: Sequence[str] = (),
+    feature_col: str = "feature",
+    with_position: bool = False,
+) -> DataFrame:
+    """Mean, sample variance and non-zero count of every column in one pass.
+
+    Output: ``by`` columns, ``feature`` (the column name), optionally its
+    1-based ``position``, then ``n`` (non-null values), ``mean``,
+    ``variance`` (divisor n - 1, and 0 when n = 1) and ``nonzeros``.
+    Grouping by ``by`` aggregates partially in each task first, so a group
+    holding a large share of the rows never lands in one task whole.
+    """
+    aggs = stats_aggregates(cols)
+    wide = df.groupBy(*by).agg(*aggs) if by else df.agg(*aggs)
+    return stats_long(wide, cols, by, feature_col, with_position)
 
 
 def correlation_matrix(df: DataFrame, cols: Sequence[str]) -> DataFrame:
