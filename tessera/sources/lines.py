@@ -87,9 +87,14 @@ def quarantine(parsed: DataFrame) -> DataFrame:
 
 
 def field_values(columns: tuple[str, ...], cast: str | None = "double", start: int = 0) -> list[Column]:
-    """Project fields ``start``.. of a parsed row to named, typed columns."""
+    """Project fields ``start``.. of a parsed row to named, typed columns.
+
+    ``try_cast`` is used so that the projection can never fail: the optimiser
+    may evaluate it before a filter on ``reason`` has removed invalid lines,
+    and on valid lines it is the same as a plain cast.
+    """
     out = []
     for i, name in enumerate(columns[start:], start=start):
         col = F.get(F.col("fields"), i)
-        out.append((col.cast(cast) if cast else col).alias(name))
+        out.append((col.try_cast(cast) if cast else col).alias(name))
     return out
