@@ -104,3 +104,9 @@ def biopsy_pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete biopsy projected, uncentred, onto the ten components."""
     fit, rows = fit_biopsy_pca(spark, tables_dir)
     return fit.project(rows, "vec").select("sample_id", "scores")
+
+
+def biopsy_label_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Diagnosis values by label index, as the tree classifier numbers them."""
+    order = biopsy_tree_report(spark, tables_dir).label_order
+    return spark.createDataFrame([(float(i), v) for i, v in enumerate(order)], "label double, diagnosis string")

@@ -220,3 +220,13 @@ def credit_cv_tuning(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     )
     fitted = cv.fit(rows)
     return grid_results(spark, fitted, lr)
+
+
+def credit_risk_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact training ROC curve of the stored-feature credit-risk model."""
+    return credit_risk_logistic_report(spark, tables_dir).roc
+
+
+def credit_risk_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Precision, recall and F1 at every threshold of the credit-risk model's training scores."""
+    return credit_risk_logistic_report(spark, tables_dir).thresholds

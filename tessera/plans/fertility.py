@@ -81,3 +81,8 @@ def fertility_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
     rows = rows.withColumn("status", F.col("is_case").cast("string"))
     labelled = indexer(["status"], ["label"]).fit(rows).transform(rows)
     return best_gini_split(labelled, "spontaneous", "label")
+
+
+def fertility_forest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split rules and leaf values of all ten trees of the forest."""
+    return fertility_forest_report(spark, tables_dir).nodes
