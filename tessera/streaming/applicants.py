@@ -18,13 +18,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tessera.streaming.common import schema
+
 from tessera.operators.linear import positive_probability
 from tessera.plans.credit import seen_levels_filter
 from tessera.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
 
 SCORE_INPUTS = ["gender", "major", "age", "gpa", "hrs"]
-SCORED_SCHEMA = StructType.fromDDL("obs bigint, received_at timestamp_ntz, probability double, prediction double")
-DAILY_SCHEMA = StructType.fromDDL("day date, n_rows bigint, n_high bigint, n_late bigint")
+SCORED_SCHEMA = schema("obs bigint, received_at timestamp_ntz, probability double, prediction double")
+DAILY_SCHEMA = schema("day date, n_rows bigint, n_high bigint, n_late bigint")
 
 
 def scoring_model(staged: PipelineModel) -> PipelineModel:

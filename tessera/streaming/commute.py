@@ -12,15 +12,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tessera.streaming.common import schema
+
 from tessera.plans.commute import COMMUTE_FORMAT, recode
 from tessera.sources.lines import parse_lines, quarantine
 from tessera.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
 
-RECODED_SCHEMA = StructType.fromDDL(
+RECODED_SCHEMA = schema(
     "file_name string, line_no int, trans double, dist_km double, time_auto double, time_bus double, "
     "fare_bus double, cost_auto double, income_k double, household double"
 )
-QUARANTINE_SCHEMA = StructType.fromDDL("file_name string, line_no int, line string, reason string")
+QUARANTINE_SCHEMA = schema("file_name string, line_no int, line string, reason string")
 
 
 def ingest_commute_stream(

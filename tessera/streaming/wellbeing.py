@@ -15,11 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from tessera.streaming.common import schema
+
 from tessera.operators.stats import stats_aggregates, stats_long
 from tessera.plans.wellbeing import COLUMNS
 from tessera.streaming.common import file_stream, run_until_caught_up, write_batch
 
-STATS_SCHEMA = StructType.fromDDL("feature string, n bigint, mean double, variance double, nonzeros bigint")
+STATS_SCHEMA = schema("feature string, n bigint, mean double, variance double, nonzeros bigint")
 
 
 def survey_stats_stream(
