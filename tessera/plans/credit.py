@@ -34,6 +34,8 @@ STORED_FEATURES = ["age", "gpa", "hrs", "gender_index", "major_index"]
 # Penalty grid of the tuning job: penalty outer, L1 share inner.
 REG_GRID = [0.1, 0.01]
 L1_GRID = [0.01, 0.1, 0.8]
+# Grid points fitted at the same time during cross-validation.
+CV_PARALLELISM = 6
 # Applications before this time train the replayed model.
 REPLAY_CUTOFF = datetime(2026, 4, 1)
 
@@ -217,6 +219,7 @@ def credit_cv_tuning(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
         foldCol="fold",
         numFolds=2,
         seed=seed,
+        parallelism=CV_PARALLELISM,
     )
     fitted = cv.fit(rows)
     return grid_results(spark, fitted, lr)
