@@ -158,3 +158,27 @@ GPA_THRESHOLD_METRICS_SQL = f"""WITH {_GPA_CURVE_SQL}, m AS (
 )
 SELECT score AS threshold, precision, recall,
   CASE WHEN precision + recall > 0 THEN 2 * precision * recall / (precision + recall) ELSE 0.0 END AS f1 FROM m"""
+# Newton's method on the ridge objective, run well past convergence; the
+# objective is strictly convex, so this is its unique minimiser.
+GPA_LOGISTIC_SQL = """WITH RECURSIVE data AS (
+  SELECT gpa AS x, CASE WHEN risk = (
+      SELECT risk FROM applicants WHERE gpa IS NOT NULL AND risk IS NOT NULL
+      GROUP BY risk ORDER BY count(*) ASC, risk DESC LIMIT 1) THEN 1.0 ELSE 0.0 END AS y
+  FROM applicants WHERE gpa IS NOT NULL AND risk IS NOT NULL
+), pen AS (SELECT 0.1 * var_samp(x) AS l FROM data),
+newton(it, c, w) AS (
+  SELECT 0, CAST(0.0 AS DOUBLE), CAST(0.0 AS DOUBLE)
+  UNION ALL
+  SELECT it + 1,
+    c - (hww * gc - hcw * gw) / (hcc * hww - hcw * hcw),
+    w - (hcc * gw - hcw * gc) / (hcc * hww - hcw * hcw)
+  FROM (
+    SELECT it, c, w,
+      avg(p - y) AS gc, avg((p - y) * x) + max(l) * w AS gw,
+      avg(p * (1 - p)) AS hcc, avg(p * (1 - p) * x) AS hcw, avg(p * (1 - p) * x * x) + max(l) AS hww
+    FROM (SELECT it, c, w, x, y, 1 / (1 + exp(-(c + w * x))) AS p FROM newton, data WHERE it < 40) s, pen
+    GROUP BY it, c, w
+  ) g
+)
+SELECT 'intercept' AS term, c AS estimate FROM newton WHERE it = 40
+UNION ALL SELECT 'gpa', w FROM newton WHERE it = 40"""

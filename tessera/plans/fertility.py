@@ -86,3 +86,29 @@ def fertility_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
 def fertility_forest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split rules and leaf values of all ten trees of the forest."""
     return fertility_forest_report(spark, tables_dir).nodes
+
+
+# Reference SQL of the exact stump (a check, not used by the job).
+STUMP_SQL = """WITH r AS (
+  SELECT CAST(spontaneous AS DOUBLE) AS v, CAST(is_case AS VARCHAR) AS s FROM fertility_cases WHERE spontaneous IS NOT NULL
+), lv AS (
+  SELECT s, row_number() OVER (ORDER BY count(*) DESC, s) - 1 AS idx FROM r GROUP BY s
+), c AS (
+  SELECT v, CAST(count(*) AS DOUBLE) AS n, CAST(sum(CASE WHEN idx = 1 THEN 1 ELSE 0 END) AS DOUBLE) AS n1
+  FROM r JOIN lv USING (s) GROUP BY v
+), t AS (SELECT sum(n) AS tn, sum(n1) AS t1 FROM c
+), run AS (
+  SELECT v, lead(v) OVER (ORDER BY v) AS nv, sum(n) OVER (ORDER BY v) AS ln, sum(n1) OVER (ORDER BY v) AS l1 FROM c
+), cand AS (
+  SELECT (v + nv) / 2 AS threshold, CAST(ln AS BIGINT) AS left_n, CAST(tn - ln AS BIGINT) AS right_n,
+    l1 / ln AS left_share, (t1 - l1) / (tn - ln) AS right_share,
+    (1 - (t1 / tn) * (t1 / tn) - (1 - t1 / tn) * (1 - t1 / tn))
+      - ln / tn * (1 - (l1 / ln) * (l1 / ln) - (1 - l1 / ln) * (1 - l1 / ln))
+      - (tn - ln) / tn * (1 - ((t1 - l1) / (tn - ln)) * ((t1 - l1) / (tn - ln))
+                           - (1 - (t1 - l1) / (tn - ln)) * (1 - (t1 - l1) / (tn - ln))) AS gain
+  FROM run, t WHERE nv IS NOT NULL
+), best AS (SELECT * FROM cand WHERE gain > 0 ORDER BY gain DESC, threshold LIMIT 1)
+SELECT * FROM best
+UNION ALL
+SELECT CAST(NULL AS DOUBLE), CAST(tn AS BIGINT), CAST(0 AS BIGINT), t1 / tn, CAST(NULL AS DOUBLE), 0.0
+FROM t WHERE NOT EXISTS (SELECT 1 FROM best)"""

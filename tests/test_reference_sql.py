@@ -15,7 +15,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import applicants, births, commute, faces, pixels, shelters, vehicles, wellbeing
+from tessera.plans import applicants, births, commute, faces, fertility, pixels, shelters, vehicles, wellbeing
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -42,9 +42,22 @@ CASES = [
     (applicants.applicants_gpa_auc, applicants.GPA_AUC_SQL),
     (applicants.applicants_gpa_pr_curve, applicants.GPA_PR_CURVE_SQL),
     (applicants.applicants_gpa_threshold_metrics, applicants.GPA_THRESHOLD_METRICS_SQL),
+    (vehicles.vehicle_quarantine, vehicles.QUARANTINE_SQL),
+    (shelters.shelter_quarantine, shelters.QUARANTINE_SQL),
+    (births.birth_quarantine, births.QUARANTINE_SQL),
+    (births.birth_complete_counts, births.COMPLETE_COUNTS_SQL),
+    (faces.face_quarantine, faces.QUARANTINE_SQL),
+    (fertility.fertility_stump, fertility.STUMP_SQL),
 ]
 
 
+def test_gpa_logistic_matches_newton_in_sql(spark, tables_small):
+    df = applicants.applicant_gpa_logistic(spark, tables_small)
+    cols, expected = duckdb_rows(tables_small, applicants.GPA_LOGISTIC_SQL)
+    assert df.columns == cols
+    assert_same_rows(df.collect(), expected, rel=1e-6)
+
+
 def duckdb_rows(tables_dir: str, sql: str) -> tuple[list, list]:
     con = duckdb.connect()
     for path in glob.glob(os.path.join(tables_dir, "*.parquet")):
@@ -61,3 +74,14 @@ def test_job_matches_reference_sql(spark, tables_small, job, sql):
     cols, expected = duckdb_rows(tables_small, sql)
     assert df.columns == cols
     assert_same_rows(df.collect(), expected)
+
+
+@pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
+def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
+    from tests.conftest import data_root
+
+    odd = os.path.join(data_root(), "odd")
+    df = job(spark, odd)
+    cols, expected = duckdb_rows(odd, sql)
+    assert df.columns == cols
+    assert_same_rows(df.collect(), expected)
