@@ -1,5 +1,6 @@
 """Sources and sinks: raw line tables, line parsers, quarantine and writers."""
 
+from tessera.sources.files import read_aligned, read_csv, read_lines, read_numeric, read_vectors
 from tessera.sources.lines import LineFormat, data_lines, parse_lines, quarantine, valid_rows
 from tessera.sources.sinks import write_delimited, write_parquet
 
@@ -8,6 +9,11 @@ __all__ = [
     "data_lines",
     "parse_lines",
     "quarantine",
+    "read_aligned",
+    "read_csv",
+    "read_lines",
+    "read_numeric",
+    "read_vectors",
     "valid_rows",
     "write_delimited",
     "write_parquet",
