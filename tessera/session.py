@@ -7,6 +7,7 @@ shared by all executors, so it survives the loss of any one of them.
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +40,12 @@ def shared_root(spark: SparkSession) -> str:
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
+    if sc.master.startswith("local"):
+        # In local mode every executor thread shares this machine's disk, so a
+        # fresh local folder is a shared folder.  On a cluster there is no such
+        # fallback: the setting must name a shared file system.
+        sc.setCheckpointDir(tempfile.mkdtemp(prefix="tessera-checkpoints-"))
+        return sc.getCheckpointDir().rstrip("/")
     raise RuntimeError("spark.checkpoint.dir is not set; point it at a folder shared by all executors")
 
 
