@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import keyed_side
 from tessera.operators.encoding import indexer
-from tessera.operators.linear import accuracy, positive_probability
+from tessera.operators.linear import positive_probability
 from tessera.operators.trees import best_gini_split, fit_with_features, forest_classifier, tree_nodes
 from tessera.session import read_table
 
@@ -49,19 +49,17 @@ def fertility_forest_report(spark: SparkSession, tables_dir: str, with_nodes: bo
     scored = model.transform(rows).select(
         "case_id", "side", "label", positive_probability().alias("probability"), "prediction"
     )
-    test = scored.where(F.col("side") == "test")
-    counts = rows.agg(F.count_if(F.col("side") == "train").alias("n_train"), F.count_if(F.col("side") == "test").alias("n_test"))
-    acc = accuracy(test).select("accuracy", "error")
-    summary = _one_row(counts, acc)
+    is_test = F.col("side") == "test"
+    hit = F.when(F.col("label") == F.col("prediction"), 1.0).otherwise(0.0)
+    summary = scored.agg(
+        F.count_if(~is_test).alias("n_train"),
+        F.count_if(is_test).alias("n_test"),
+        F.avg(F.when(is_test, hit)).alias("accuracy"),
+    ).withColumn("error", 1.0 - F.col("accuracy"))
     nodes = tree_nodes(spark, model, FEATURES) if with_nodes else None
     return ForestReport(summary, scored, nodes, list(label_model.labelsArray[0]))
 
 
-def _one_row(a: DataFrame, b: DataFrame) -> DataFrame:
-    # Both sides are single-row aggregates; a join on a constant key pairs them.
-    return a.withColumn("_k", F.lit(1)).join(b.withColumn("_k", F.lit(1)), "_k").drop("_k")
-
-
 def fertility_forest_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and hold-out sizes and hold-out accuracy of the ten-tree forest."""
     return fertility_forest_report(spark, tables_dir, with_nodes=False).summary
