@@ -22,6 +22,11 @@ from tessera.session import read_table
 
 MEASUREMENTS = [f"m{i:02d}" for i in range(1, 17)]
 NUM_COMPONENTS = 10
+# Lloyd rounds allowed for the biopsy clustering.  The three groups overlap,
+# so from k-means|| starts the fit needs 30-40 rounds to reach a fixed point
+# (every row nearest its own centre, every centre the mean of its rows); the
+# fit stops as soon as the centres stop moving.
+KMEANS_MAX_ROUNDS = 100
 
 
 def biopsies(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -72,7 +77,7 @@ def biopsy_kmeans_three(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
     '_cost' holds the cluster's sum of squared distances to its centre.
     """
     rows = biopsies(spark, tables_dir)
-    fit = fit_kmeans(rows, MEASUREMENTS, k)
+    fit = fit_kmeans(rows, MEASUREMENTS, k, max_iter=KMEANS_MAX_ROUNDS)
     costs = fit.cluster_costs(rows).select("cluster", F.lit("_cost").alias("feature"), F.col("cost").alias("centre"))
     return fit.centre_table(spark).unionByName(costs)
 
@@ -80,7 +85,7 @@ def biopsy_kmeans_three(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
 def biopsy_kmeans_cost(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Total within-cluster sum of squares of the three-cluster fit."""
     rows = biopsies(spark, tables_dir)
-    return fit_kmeans(rows, MEASUREMENTS, k).total_cost(rows)
+    return fit_kmeans(rows, MEASUREMENTS, k, max_iter=KMEANS_MAX_ROUNDS).total_cost(rows)
 
 
 def fit_biopsy_pca(spark: SparkSession, tables_dir: str, k: int = NUM_COMPONENTS) -> tuple[PCAFit, DataFrame]:
