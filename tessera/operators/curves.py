@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tessera.operators.running import running_totals
+from tessera.session import cut_lineage
 
 
 def score_counts(scored: DataFrame, score: str = "score", label: str = "label") -> DataFrame:
@@ -44,8 +45,8 @@ class Thresholds:
     """
 
     def __init__(self, scored: DataFrame, score: str = "score", label: str = "label"):
-        counts = score_counts(scored, score, label)
-        run = running_totals(counts, "score", ["n_pos", "n_neg"], descending=True)
+        counts = cut_lineage(score_counts(scored, score, label))
+        run = running_totals(counts, "score", ["n_pos", "n_neg"], descending=True, materialized=True)
         self.table = run.select(
             "score", "n_pos", "n_neg",
             F.col("cum_n_pos").alias("tp"), F.col("cum_n_neg").alias("fp"), "rank",
@@ -130,14 +131,17 @@ def binned_roc(th: Thresholds, max_points: int = 1000) -> DataFrame:
     kept = th.table.where((step > prev_step) & (F.col("rank") < th.num_thresholds - 1)).select(
         "score", fpr.alias("fpr"), tpr.alias("tpr")
     )
-    inner = kept.select(
-        F.row_number().over(Window.orderBy(F.col("score").desc())).cast("int").alias("point"), "fpr", "tpr"
-    )
     schema = "point int, fpr double, tpr double"
-    first = th._ends([(0, 0.0, 0.0)], schema)
-    n_inner = kept.count()
-    last = th._ends([(n_inner + 1, 1.0, 1.0)], schema)
-    pts = first.unionByName(inner).unionByName(last)
+    # The end points get place-holder numbers outside the inner range; all
+    # points are then numbered in order on the small table of kept points.
+    first = th._ends([(-1, 0.0, 0.0)], schema)
+    last = th._ends([(2**31 - 1, 1.0, 1.0)], schema)
+    inner = kept.select(F.lit(0).alias("point"), "fpr", "tpr", "score")
+    ends = first.unionByName(last).withColumn("score", F.lit(None).cast("double"))
+    order = Window.orderBy(F.col("point"), F.col("score").desc())
+    pts = inner.unionByName(ends).select(
+        (F.row_number().over(order) - 1).cast("int").alias("point"), "fpr", "tpr"
+    )
     w = Window.orderBy("point")
     area = (F.col("fpr") - F.lag("fpr").over(w)) * (F.col("tpr") + F.lag("tpr").over(w)) / 2.0
     with_area = pts.select("point", "fpr", "tpr", F.coalesce(area, F.lit(0.0)).alias("_a"))

@@ -25,6 +25,7 @@ def running_totals(
     sums: Sequence[str],
     descending: bool = False,
     num_ranges: int | None = None,
+    materialized: bool = False,
 ) -> DataFrame:
     """Inclusive running sums of ``sums`` over rows ordered by ``key``.
 
@@ -32,10 +33,14 @@ def running_totals(
     removes any skew from repeated keys).  Adds ``cum_<s>`` for every column
     in ``sums``, ``rank`` (0-based place in the order) and ``next_key`` (the
     following key in the order, null for the last row).
+
+    ``df`` is read three times (range bounds, range totals, running sums), so
+    it is checkpointed first unless the caller says it already is
+    (``materialized``).
     """
     spark = df.sparkSession
     n = num_ranges or max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    keyed = cut_lineage(df)
+    keyed = df if materialized else cut_lineage(df)
     bounds: list = []
     if n > 1:
         probs = [i / n for i in range(1, n)]

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.encoding import assembler
 from tessera.operators.running import running_totals
-from tessera.session import work_path
+from tessera.session import cut_lineage, work_path
 
 
 def tree_classifier(label: str = "label", max_depth: int = 5, max_bins: int = 32, seed: int = 42) -> DecisionTreeClassifier:
@@ -152,8 +152,10 @@ def best_gini_split(df: DataFrame, feature: str, label: str) -> DataFrame:
     positive gain the threshold is null and every row is on the left.
     """
     y = F.col(label).cast("double")
-    counts = df.groupBy(F.col(feature).cast("double").alias("value")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(F.when(y == 1.0, 1).otherwise(0)).cast("long").alias("n1")
+    counts = cut_lineage(
+        df.groupBy(F.col(feature).cast("double").alias("value")).agg(
+            F.count(F.lit(1)).alias("n"), F.sum(F.when(y == 1.0, 1).otherwise(0)).cast("long").alias("n1")
+        )
     )
     totals = counts.agg(F.sum("n"), F.sum("n1")).first()
     total_n, total_1 = int(totals[0] or 0), int(totals[1] or 0)
@@ -167,7 +169,7 @@ def best_gini_split(df: DataFrame, feature: str, label: str) -> DataFrame:
         p = ones / n
         return 1.0 - p * p - (1.0 - p) * (1.0 - p)
 
-    run = running_totals(counts, "value", ["n", "n1"]).where(F.col("next_key").isNotNull())
+    run = running_totals(counts, "value", ["n", "n1"], materialized=True).where(F.col("next_key").isNotNull())
     ln, l1 = F.col("cum_n").cast("double"), F.col("cum_n1").cast("double")
     rn, r1 = F.lit(float(total_n)) - ln, F.lit(float(total_1)) - l1
     parent = gini(float(total_1), float(total_n))
