@@ -75,3 +75,38 @@ def test_keyed_side_ignores_partitioning(spark):
     share = a.where("side = 'train'").count() / 5000
     assert abs(share - 0.7) < 0.03
     assert abs(a.where("fold = 0").count() / 5000 - 0.5) < 0.03
+
+
+def test_birth_tree_leaves_predict_their_rows_mean(spark, tables_small):
+    scored = births.birth_tree_scoring(spark, tables_small).toPandas()
+    groups = scored.groupby("prediction")["bwt"].mean()
+    assert len(groups) <= 32
+    for v, mean in groups.items():
+        assert mean == pytest.approx(v, rel=1e-9)
+    summary = births.birth_weight_tree(spark, tables_small).first()
+    assert summary["n_rows"] == len(scored)
+    assert summary["rmse"] <= scored["bwt"].std(ddof=0) + 1e-9
+    assert 0 <= summary["depth"] <= 5 and summary["num_nodes"] % 2 == 1 and summary["num_nodes"] <= 63
+
+
+def test_biopsy_tree_beats_the_majority_class(spark, tables_small):
+    from tessera.plans import biopsies
+
+    report = biopsies.biopsy_tree_report(spark, tables_small)
+    s = report.summary.first()
+    scored = report.scored.toPandas()
+    majority = scored["label"].value_counts(normalize=True).max()
+    assert s["accuracy"] >= majority - 1e-12
+    assert s["n_classes"] == scored["diagnosis"].nunique()
+    assert s["error"] == pytest.approx(1 - s["accuracy"])
+    assert set(scored["prediction"]) <= set(range(s["n_classes"]))
+
+
+def test_forest_scoring_marks_sides_and_averages_trees(spark, tables_small):
+    report = fertility.fertility_forest_report(spark, tables_small, with_nodes=False)
+    scored = fertility.fertility_forest_scoring(spark, tables_small).toPandas()
+    assert scored["probability"].between(0, 1).all()
+    assert ((scored["probability"] > 0.5) == (scored["prediction"] == 1.0)).all()
+    assert abs((scored["side"] == "test").mean() - 0.3) < 0.05
+    s = report.summary.first()
+    assert s["n_train"] + s["n_test"] == len(scored)
