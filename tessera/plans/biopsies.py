@@ -17,7 +17,7 @@ from tessera.operators.cluster import fit_kmeans
 from tessera.operators.encoding import double_array, indexer
 from tessera.operators.linear import accuracy
 from tessera.operators.pca import PCAFit, fit_pca
-from tessera.operators.trees import fit_with_features, tree_classifier, tree_summary
+from tessera.operators.trees import fit_with_features, tree_classifier, tree_nodes, tree_summary
 from tessera.session import read_table
 
 MEASUREMENTS = [f"m{i:02d}" for i in range(1, 17)]
@@ -39,6 +39,7 @@ class TreeReport:
     summary: DataFrame
     scored: DataFrame
     label_order: list[str]
+    model: object
 
 
 def biopsy_tree_report(spark: SparkSession, tables_dir: str) -> TreeReport:
@@ -57,7 +58,7 @@ def biopsy_tree_report(spark: SparkSession, tables_dir: str) -> TreeReport:
         F.lit(int(shape["depth"])).alias("depth"),
         F.lit(int(shape["num_nodes"])).alias("num_nodes"),
     )
-    return TreeReport(summary, scored, order)
+    return TreeReport(summary, scored, order, model)
 
 
 def biopsy_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,6 +66,12 @@ def biopsy_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     return biopsy_tree_report(spark, tables_dir).summary
 
 
+def biopsy_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Split rules and leaf values of the diagnosis classification tree."""
+    report = biopsy_tree_report(spark, tables_dir)
+    return tree_nodes(spark, report.model, MEASUREMENTS)
+
+
 def biopsy_scored_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A quick look at ``n`` rows of the tree-scored biopsy table."""
     return biopsy_tree_report(spark, tables_dir).scored.limit(n)

@@ -110,3 +110,27 @@ def test_forest_scoring_marks_sides_and_averages_trees(spark, tables_small):
     assert abs((scored["side"] == "test").mean() - 0.3) < 0.05
     s = report.summary.first()
     assert s["n_train"] + s["n_test"] == len(scored)
+
+
+def test_strict_vehicle_ingest_names_the_first_bad_line(spark, tables_small):
+    from tessera.plans import vehicles
+
+    report = vehicles.vehicle_lines_check(spark, tables_small).collect()
+    bad = [r for r in report if r["bad_lines"] > 0]
+    if not bad:
+        assert vehicles.strict_ingest(spark, tables_small).count() > 0
+        return
+    first = sorted(bad, key=lambda r: r["file_name"])[0]
+    with pytest.raises(vehicles.StrictIngestError, match=f"line {first['first_bad_line_no']} "):
+        vehicles.strict_ingest(spark, tables_small)
+
+
+def test_biopsy_node_table_is_a_binary_tree(spark, tables_small):
+    from tessera.plans import biopsies
+
+    nodes = biopsies.biopsy_tree_nodes(spark, tables_small).collect()
+    inner = [n for n in nodes if n["left_child"] >= 0]
+    leaves = [n for n in nodes if n["left_child"] < 0]
+    assert len(leaves) == len(inner) + 1
+    assert all(n["feature"] in biopsies.MEASUREMENTS and n["threshold"] is not None for n in inner)
+    assert max(n["depth"] for n in nodes) <= 5
