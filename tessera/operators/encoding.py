@@ -12,7 +12,6 @@ from __future__ import annotations
 from typing import Sequence
 
 from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -64,11 +63,6 @@ def double_array(cols: Sequence[str]) -> Column:
     return F.array(*[F.col(c).cast("double") for c in cols])
 
 
-def as_array(vector_col: str) -> Column:
-    """A vector column as ``array<double>``."""
-    return vector_to_array(F.col(vector_col), "float64")
-
-
 def drop_incomplete(df: DataFrame, cols: Sequence[str] | None = None) -> DataFrame:
     """Rows with no null (or NaN) in ``cols`` (all columns by default)."""
     return df.na.drop("any", subset=list(cols) if cols is not None else None)
