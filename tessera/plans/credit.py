@@ -233,3 +233,18 @@ def credit_risk_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
 def credit_risk_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall and F1 at every threshold of the credit-risk model's training scores."""
     return credit_risk_logistic_report(spark, tables_dir).thresholds
+
+
+# Reference SQL of the stored feature table (a check, not used by the job).
+FEATURES_STORE_SQL = """WITH complete AS (
+  SELECT * FROM applicants WHERE gender IS NOT NULL AND major IS NOT NULL AND age IS NOT NULL
+    AND gpa IS NOT NULL AND hrs IS NOT NULL AND risk IS NOT NULL
+), g AS (
+  SELECT gender, row_number() OVER (ORDER BY count(*) DESC, gender) - 1 AS gi FROM complete GROUP BY gender
+), m AS (
+  SELECT major, row_number() OVER (ORDER BY count(*) DESC, major) - 1 AS mi FROM complete GROUP BY major
+), r AS (
+  SELECT risk, row_number() OVER (ORDER BY count(*) DESC, risk) - 1 AS ri FROM complete GROUP BY risk
+)
+SELECT obs, [CAST(age AS DOUBLE), gpa, hrs, CAST(gi AS DOUBLE), CAST(mi AS DOUBLE)] AS features, CAST(ri AS DOUBLE) AS label
+FROM complete JOIN g USING (gender) JOIN m USING (major) JOIN r USING (risk)"""

@@ -101,3 +101,16 @@ def test_made_up_table_with_constant_and_repeated_rows(spark):
     lpdf = labelled.toPandas()
     lc, lw = elastic_net_logistic(lpdf[["a", "k", "b"]].to_numpy(), lpdf["label"].to_numpy(), 0.05, 0.5)
     check(lfound, ["a", "k", "b"], lc, lw)
+
+
+def test_adoption_regression_is_the_minimiser(spark, tables_small):
+    from tessera.plans import shelters
+
+    found = estimates(shelters.shelter_adoption_regression(spark, tables_small))
+    rows = shelters.shelter_aligned_parse(spark, tables_small).toPandas()
+    x = rows[shelters.FEATURES].to_numpy(float)
+    y = rows["adopted_rate"].to_numpy(float)
+    c, w = elastic_net_linear(x, y, 0.3, 0.8)
+    check(found, shelters.FEATURES, c, w)
+    pred = c + x @ w
+    assert found["rmse"] == pytest.approx(float(np.sqrt(np.mean((y - pred) ** 2))), rel=1e-6)

@@ -15,7 +15,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import applicants, births, commute, faces, fertility, pixels, shelters, vehicles, wellbeing
+from tessera.plans import applicants, births, commute, credit, faces, fertility, pixels, shelters, vehicles, wellbeing
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -48,6 +48,7 @@ CASES = [
     (births.birth_complete_counts, births.COMPLETE_COUNTS_SQL),
     (faces.face_quarantine, faces.QUARANTINE_SQL),
     (fertility.fertility_stump, fertility.STUMP_SQL),
+    (credit.credit_features_store, credit.FEATURES_STORE_SQL),
 ]
 
 
