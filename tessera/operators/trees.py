@@ -12,7 +12,6 @@ DataFrame job, used where every candidate threshold must be tried.
 
 from __future__ import annotations
 
-import uuid
 from typing import Sequence
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -28,7 +27,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.encoding import assembler
 from tessera.operators.running import running_totals
-from tessera.session import cut_lineage, work_path
+from tessera.session import cut_lineage, remove_own_folder, work_path
 
 
 def tree_classifier(label: str = "label", max_depth: int = 5, max_bins: int = 32, seed: int = 42) -> DecisionTreeClassifier:
@@ -93,8 +92,8 @@ def tree_nodes(spark: SparkSession, model, feature_names: Sequence[str]) -> Data
     written below the shared work folder and its node table read back.
     """
     fitted = _tree_model(model)
-    path = work_path(spark, f"tree-{uuid.uuid4().hex}")
-    fitted.write().overwrite().save(path)
+    path = work_path(spark, "tree-nodes", unique=True)
+    fitted.write().save(path)
     data = spark.read.parquet(f"{path}/data")
     if "treeID" in data.columns:
         data = data.select(F.col("treeID").alias("tree"), "nodeData.*")
@@ -104,6 +103,7 @@ def tree_nodes(spark: SparkSession, model, feature_names: Sequence[str]) -> Data
         "tree", "id", "prediction", "impurity", "rawCount", "gain", "leftChild", "rightChild",
         "split.featureIndex", "split.leftCategoriesOrThreshold", "split.numCategories",
     ).collect()
+    remove_own_folder(spark, path)
     by_tree: dict[int, dict[int, object]] = {}
     for r in nodes:
         by_tree.setdefault(r["tree"], {})[r["id"]] = r
