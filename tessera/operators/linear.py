@@ -1,7 +1,7 @@
 """Elastic-net linear and logistic regression and their reports.
 
-Both estimators are Spark MLlib's.  Their objective is the one the reference
-programs fit: features standardised internally, penalty
+Both estimators are Spark MLlib's.  Their objective: features standardised
+internally, penalty
 ``reg * (l1 * |b|_1 + (1 - l1) / 2 * |b|_2^2)`` on the standardised weights,
 free unpenalised intercept.  The linear model uses the normal-equation solver:
 one distributed pass builds the d x d Gram matrix and the penalised problem
@@ -9,9 +9,10 @@ is then solved on that small matrix, so the data is read once however many
 solver iterations are needed.  The logistic model runs distributed L-BFGS /
 OWL-QN passes over cached, assembled rows.
 
-The reference stops its solvers after 10 iterations.  The default here runs
-them to convergence (``max_iter`` and ``tol`` below), so the reported weights
-are the minimiser of the objective and do not depend on the solver's path.
+Solvers stopped after a fixed small number of iterations give weights that
+depend on the solver's path.  The default here runs them to convergence
+(``max_iter`` and ``tol`` below), so the reported weights are the minimiser of
+the objective.
 """
 
 from __future__ import annotations
@@ -40,7 +41,7 @@ def linear_regression(
     max_iter: int = EXACT_MAX_ITER,
     tol: float = EXACT_TOL,
 ) -> LinearRegression:
-    """Elastic-net least squares; defaults are the reference's penalty."""
+    """Elastic-net least squares; by default penalty 0.3 with L1 share 0.8."""
     return LinearRegression(
         labelCol=label,
         featuresCol=features,
@@ -62,7 +63,7 @@ def logistic_regression(
     max_iter: int = EXACT_MAX_ITER,
     tol: float = EXACT_TOL,
 ) -> LogisticRegression:
-    """Binary elastic-net logistic regression; defaults are the reference's penalty."""
+    """Binary elastic-net logistic regression; by default penalty 0.3 with L1 share 0.8."""
     return LogisticRegression(
         labelCol=label,
         featuresCol=features,

@@ -31,14 +31,14 @@ from tessera.session import cut_lineage, remove_own_folder, work_path
 
 
 def tree_classifier(label: str = "label", max_depth: int = 5, max_bins: int = 32, seed: int = 42) -> DecisionTreeClassifier:
-    """Gini classification tree with the reference defaults (depth 5, 32 bins)."""
+    """Gini classification tree, by default at most 5 levels deep with 32 candidate bins per feature."""
     return DecisionTreeClassifier(
         labelCol=label, featuresCol="features", impurity="gini", maxDepth=max_depth, maxBins=max_bins, seed=seed
     )
 
 
 def tree_regressor(label: str = "label", max_depth: int = 5, max_bins: int = 32, seed: int = 42) -> DecisionTreeRegressor:
-    """Variance regression tree with the reference defaults (depth 5, 32 bins)."""
+    """Variance regression tree, by default at most 5 levels deep with 32 candidate bins per feature."""
     return DecisionTreeRegressor(
         labelCol=label, featuresCol="features", impurity="variance", maxDepth=max_depth, maxBins=max_bins, seed=seed
     )

@@ -114,7 +114,7 @@ def applicant_gpa_logistic(spark: SparkSession, tables_dir: str, reg: float = 0.
     return coefficients(spark, model, ["gpa"])
 
 
-# Reference SQL of the exact jobs above (checks, not used by the jobs).
+# SQL stating the exact results of the jobs above (checks, not used by the jobs).
 LEVELS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS feature, {c} AS level, count(*) AS n FROM applicants GROUP BY {c}" for c in CATEGORY_COLUMNS
 )

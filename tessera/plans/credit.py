@@ -235,7 +235,7 @@ def credit_risk_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataF
     return credit_risk_logistic_report(spark, tables_dir).thresholds
 
 
-# Reference SQL of the stored feature table (a check, not used by the job).
+# SQL stating the stored feature table (a check, not used by the job).
 FEATURES_STORE_SQL = """WITH complete AS (
   SELECT * FROM applicants WHERE gender IS NOT NULL AND major IS NOT NULL AND age IS NOT NULL
     AND gpa IS NOT NULL AND hrs IS NOT NULL AND risk IS NOT NULL

@@ -86,7 +86,7 @@ def fertility_forest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fertility_forest_report(spark, tables_dir).nodes
 
 
-# Reference SQL of the exact stump (a check, not used by the job).
+# SQL stating the exact stump (a check, not used by the job).
 STUMP_SQL = """WITH r AS (
   SELECT CAST(spontaneous AS DOUBLE) AS v, CAST(is_case AS VARCHAR) AS s FROM fertility_cases WHERE spontaneous IS NOT NULL
 ), lv AS (

@@ -1,4 +1,4 @@
-"""Builders for reference SQL that states a job's exact result.
+"""Builders for check SQL that states a job's exact result.
 
 The SQL is plain, portable SQL over the job's input tables registered as
 views under their own names (it is written for DuckDB).  It is a check of the

@@ -90,7 +90,7 @@ def wellbeing_model_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return rmse(satisfaction_fit(spark, tables_dir).scored)
 
 
-# Reference SQL of the exact jobs above (checks, not used by the jobs).
+# SQL stating the exact results of the jobs above (checks, not used by the jobs).
 _COMPLETE_SQL = "complete AS (SELECT * FROM wellbeing_survey WHERE " + " AND ".join(f"{c} IS NOT NULL" for c in COLUMNS) + ")"
 COLUMN_STATS_SQL = sqltext.with_source(_COMPLETE_SQL, sqltext.column_stats_sql("complete", COLUMNS))
 CORRELATION_MATRIX_SQL = sqltext.with_source(_COMPLETE_SQL, sqltext.correlation_sql("complete", COLUMNS))

@@ -1,4 +1,4 @@
-"""Jobs with an exact answer compared with reference SQL run by DuckDB.
+"""Jobs with an exact answer compared with check SQL run by DuckDB.
 
 Every job here has a result that plain SQL states exactly: parsing,
 quarantine, recoding, statistics, correlations, levels, indexes, keyed
@@ -70,7 +70,7 @@ def duckdb_rows(tables_dir: str, sql: str) -> tuple[list, list]:
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, tables_small, job, sql):
+def test_job_matches_check_sql(spark, tables_small, job, sql):
     df = job(spark, tables_small)
     cols, expected = duckdb_rows(tables_small, sql)
     assert df.columns == cols
@@ -78,7 +78,7 @@ def test_job_matches_reference_sql(spark, tables_small, job, sql):
 
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql_on_odd_rows(spark, job, sql):
+def test_job_matches_check_sql_on_odd_rows(spark, job, sql):
     from tests.conftest import data_root
 
     odd = os.path.join(data_root(), "odd")
