@@ -20,6 +20,7 @@ from tessera.operators import curves
 from tessera.operators.encoding import category_index, indexer, assembler, levels
 from tessera.operators.linear import EXACT_MAX_ITER, EXACT_TOL, coefficients, fit_logistic
 from tessera.session import read_table
+from tessera.plans.registry import job
 
 CATEGORY_COLUMNS = ["gender", "major", "risk"]
 # Columns an applicant model needs; a row missing any of them is left out.
@@ -35,22 +36,26 @@ def complete(df: DataFrame) -> DataFrame:
     return df.na.drop("any", subset=MODEL_COLUMNS)
 
 
+@job
 def applicants_levels(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct values of gender, major and risk with their row counts (nulls included)."""
     return levels(applicants(spark, tables_dir), CATEGORY_COLUMNS)
 
 
+@job
 def applicants_category_index(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index of every level of gender, major and risk by falling frequency."""
     return category_index(applicants(spark, tables_dir), CATEGORY_COLUMNS).select("feature", "level", "n", "index")
 
 
+@job
 def applicants_keyed_split(spark: SparkSession, tables_dir: str, train_share: float = 0.7, seed: int = 42) -> DataFrame:
     """Every application with its side, 'train' or 'test', fixed by ``obs`` and the seed."""
     df = applicants(spark, tables_dir)
     return df.select("obs", keyed_side(F.col("obs"), train_share, seed).alias("side"))
 
 
+@job
 def applicants_assembled_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Complete applications as the named feature vector the risk models read."""
     df = complete(applicants(spark, tables_dir))
@@ -72,26 +77,31 @@ def gpa_scored(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def applicants_gpa_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact ROC curve of the stand-in score, one point per distinct score."""
     return curves.roc_curve(curves.Thresholds(gpa_scored(spark, tables_dir)))
 
 
+@job
 def applicants_gpa_auc(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact area under the ROC curve of the stand-in score."""
     return curves.auc(curves.Thresholds(gpa_scored(spark, tables_dir)))
 
 
+@job
 def applicants_gpa_pr_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact precision-recall curve of the stand-in score."""
     return curves.pr_curve(curves.Thresholds(gpa_scored(spark, tables_dir)))
 
 
+@job
 def applicants_gpa_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall and F1 at every threshold of the stand-in score."""
     return curves.threshold_metrics(curves.Thresholds(gpa_scored(spark, tables_dir)))
 
 
+@job
 def applicants_binned_roc(spark: SparkSession, tables_dir: str, max_points: int = 1000) -> DataFrame:
     """Down-sampled ROC curve and area of the fine-grained score ``4 - gpa + hrs / 10000``."""
     df = applicants(spark, tables_dir).na.drop("any", subset=["gpa", "hrs", "risk"])
@@ -102,6 +112,7 @@ def applicants_binned_roc(spark: SparkSession, tables_dir: str, max_points: int
     return curves.binned_roc(curves.Thresholds(scored), max_points)
 
 
+@job
 def applicant_gpa_logistic(spark: SparkSession, tables_dir: str, reg: float = 0.1) -> DataFrame:
     """Converged ridge logistic regression of high risk on gpa alone.
 

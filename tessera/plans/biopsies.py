@@ -19,6 +19,7 @@ from tessera.operators.linear import accuracy
 from tessera.operators.pca import PCAFit, fit_pca
 from tessera.operators.trees import fit_with_features, tree_classifier, tree_nodes, tree_summary
 from tessera.session import read_table
+from tessera.plans.registry import job
 
 MEASUREMENTS = [f"m{i:02d}" for i in range(1, 17)]
 NUM_COMPONENTS = 10
@@ -61,22 +62,26 @@ def biopsy_tree_report(spark: SparkSession, tables_dir: str) -> TreeReport:
     return TreeReport(summary, scored, order, model)
 
 
+@job
 def biopsy_tree_classifier(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training accuracy, error and size of the diagnosis classification tree."""
     return biopsy_tree_report(spark, tables_dir).summary
 
 
+@job
 def biopsy_tree_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split rules and leaf values of the diagnosis classification tree."""
     report = biopsy_tree_report(spark, tables_dir)
     return tree_nodes(spark, report.model, MEASUREMENTS)
 
 
+@job
 def biopsy_scored_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFrame:
     """A quick look at ``n`` rows of the tree-scored biopsy table."""
     return biopsy_tree_report(spark, tables_dir).scored.limit(n)
 
 
+@job
 def biopsy_kmeans_three(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Centres of three clusters of the raw measurements, plus each cluster's cost.
 
@@ -89,6 +94,7 @@ def biopsy_kmeans_three(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
     return fit.centre_table(spark).unionByName(costs)
 
 
+@job
 def biopsy_kmeans_cost(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Total within-cluster sum of squares of the three-cluster fit."""
     rows = biopsies(spark, tables_dir)
@@ -100,24 +106,28 @@ def fit_biopsy_pca(spark: SparkSession, tables_dir: str, k: int = NUM_COMPONENTS
     return fit_pca(rows, k, MEASUREMENTS, "vec"), rows
 
 
+@job
 def biopsy_pca_ten(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Loadings of the ten leading principal components of the measurements."""
     fit, _ = fit_biopsy_pca(spark, tables_dir)
     return fit.loadings(spark)
 
 
+@job
 def biopsy_pca_explained_variance(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Eigenvalue and share of total variance of each of the ten components."""
     fit, _ = fit_biopsy_pca(spark, tables_dir)
     return fit.explained_variance(spark)
 
 
+@job
 def biopsy_pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete biopsy projected, uncentred, onto the ten components."""
     fit, rows = fit_biopsy_pca(spark, tables_dir)
     return fit.project(rows, "vec").select("sample_id", "scores")
 
 
+@job
 def biopsy_label_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Diagnosis values by label index, as the tree classifier numbers them."""
     order = biopsy_tree_report(spark, tables_dir).label_order

@@ -27,6 +27,7 @@ from tessera.operators.tuning import grid_results
 from tessera.plans.applicants import CATEGORY_COLUMNS, applicants, complete
 from tessera.session import work_path
 from tessera.sources.sinks import write_parquet
+from tessera.plans.registry import job
 
 # Feature order of the staged model and of the stored feature table.
 STAGED_FEATURES = ["gender_index", "major_index", "age", "gpa", "hrs"]
@@ -97,6 +98,7 @@ def credit_risk_staged_report(spark: SparkSession, tables_dir: str, save: bool =
     return StagedModelReport(model, coefficients(spark, model, STAGED_FEATURES), label_order(model), path)
 
 
+@job
 def credit_risk_staged_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the staged credit-risk model, by feature name."""
     return credit_risk_staged_report(spark, tables_dir).weights
@@ -136,6 +138,7 @@ def store_features(spark: SparkSession, tables_dir: str, path: str | None = None
     return FeatureStore(path, levels_path, spark.read.parquet(path))
 
 
+@job
 def credit_features_store(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The stored applicant feature table, as read back from its Parquet folder."""
     return store_features(spark, tables_dir).table
@@ -169,6 +172,7 @@ def credit_risk_logistic_report(spark: SparkSession, tables_dir: str) -> CreditL
     )
 
 
+@job
 def credit_risk_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Weights of the stored-feature logistic model of risk, plus its training AUC."""
     return credit_risk_logistic_report(spark, tables_dir).weights
@@ -201,11 +205,13 @@ def credit_model_replay_report(
     return ReplayReport(scored, left_out, label_order(model))
 
 
+@job
 def credit_model_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Later applications scored by the staged model trained on earlier ones."""
     return credit_model_replay_report(spark, tables_dir).scored
 
 
+@job
 def credit_cv_tuning(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Two-fold cross-validated AUC of the staged model over the penalty grid."""
     rows = complete(applicants(spark, tables_dir)).withColumn("fold", keyed_fold(F.col("obs"), 2, seed))
@@ -225,11 +231,13 @@ def credit_cv_tuning(spark: SparkSession, tables_dir: str, seed: int = 42) -> Da
     return grid_results(spark, fitted, lr)
 
 
+@job
 def credit_risk_roc_curve(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact training ROC curve of the stored-feature credit-risk model."""
     return credit_risk_logistic_report(spark, tables_dir).roc
 
 
+@job
 def credit_risk_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Precision, recall and F1 at every threshold of the credit-risk model's training scores."""
     return credit_risk_logistic_report(spark, tables_dir).thresholds

@@ -19,6 +19,7 @@ from tessera.operators.encoding import indexer
 from tessera.operators.linear import positive_probability
 from tessera.operators.trees import best_gini_split, fit_with_features, forest_classifier, tree_nodes
 from tessera.session import read_table
+from tessera.plans.registry import job
 
 FEATURES = ["age", "parity", "induced", "spontaneous"]
 
@@ -60,11 +61,13 @@ def fertility_forest_report(spark: SparkSession, tables_dir: str, with_nodes: bo
     return ForestReport(summary, scored, nodes, list(label_model.labelsArray[0]))
 
 
+@job
 def fertility_forest_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training and hold-out sizes and hold-out accuracy of the ten-tree forest."""
     return fertility_forest_report(spark, tables_dir, with_nodes=False).summary
 
 
+@job
 def fertility_forest_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All records scored by the forest fitted on the training side."""
     scored = fertility_forest_report(spark, tables_dir, with_nodes=False).scored
@@ -73,6 +76,7 @@ def fertility_forest_scoring(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+@job
 def fertility_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Exact best Gini split of case status on spontaneous abortions."""
     rows = read_table(spark, tables_dir, "fertility_cases").where(F.col("spontaneous").isNotNull())
@@ -81,6 +85,7 @@ def fertility_stump(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best_gini_split(labelled, "spontaneous", "label")
 
 
+@job
 def fertility_forest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Split rules and leaf values of all ten trees of the forest."""
     return fertility_forest_report(spark, tables_dir).nodes

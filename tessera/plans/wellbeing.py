@@ -18,6 +18,7 @@ from tessera.operators.linear import coefficients, fit_linear, residual_range, r
 from tessera.operators.stats import column_stats, correlation_matrix
 from tessera.plans import sqltext
 from tessera.session import read_table
+from tessera.plans.registry import job
 
 COLUMNS = ["satisfy", "age", "illness", "anxiety"]
 FEATURES = ["age", "illness", "anxiety"]
@@ -28,16 +29,19 @@ def survey(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "wellbeing_survey").na.drop("any", subset=COLUMNS)
 
 
+@job
 def wellbeing_column_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Mean, sample variance and non-zero count of the four survey columns."""
     return column_stats(survey(spark, tables_dir), COLUMNS)
 
 
+@job
 def wellbeing_correlation_matrix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Pearson correlation of the four survey columns."""
     return correlation_matrix(survey(spark, tables_dir), COLUMNS)
 
 
+@job
 def wellbeing_three_feature_vector(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each complete row as [age, illness, anxiety] with satisfaction as label."""
     return survey(spark, tables_dir).select(
@@ -65,26 +69,31 @@ def satisfaction_fit(spark: SparkSession, tables_dir: str) -> SatisfactionFit:
     return SatisfactionFit(model, coefficients(spark, model, FEATURES), scored)
 
 
+@job
 def wellbeing_satisfaction_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Intercept and weights of the satisfaction regression."""
     return satisfaction_fit(spark, tables_dir).terms
 
 
+@job
 def wellbeing_training_predictions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every complete row with its label and the regression's prediction."""
     return satisfaction_fit(spark, tables_dir).scored
 
 
+@job
 def wellbeing_residuals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Label minus prediction for every complete row."""
     return satisfaction_fit(spark, tables_dir).residuals
 
 
+@job
 def wellbeing_residual_range(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The least and greatest residual of the satisfaction regression."""
     return residual_range(satisfaction_fit(spark, tables_dir).scored)
 
 
+@job
 def wellbeing_model_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Rows and root mean squared error of the satisfaction regression."""
     return rmse(satisfaction_fit(spark, tables_dir).scored)
