@@ -66,6 +66,11 @@ def scored_applications(spark: SparkSession, output: str) -> DataFrame:
     return read_batches(spark, f"{output}/scored", SCORED_SCHEMA).select(*SCORED_SCHEMA.fieldNames())
 
 
+def quarantined_applications(spark: SparkSession, output: str, schema: StructType) -> DataFrame:
+    """Arrived applications that could not be scored (a missing input or an unseen level)."""
+    return read_batches(spark, f"{output}/quarantine", schema).select(*schema.fieldNames())
+
+
 def daily_counts(batch: DataFrame, allowed_days: int = 7) -> DataFrame:
     """Partial per-day counts of one batch of applications."""
     day = F.to_date("applied_at")
