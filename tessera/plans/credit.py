@@ -211,6 +211,16 @@ def credit_model_replay(spark: SparkSession, tables_dir: str) -> DataFrame:
     return credit_model_replay_report(spark, tables_dir).scored
 
 
+@job
+def credit_replay_unseen(spark: SparkSession, tables_dir: str, cutoff: datetime = REPLAY_CUTOFF) -> DataFrame:
+    """How many later applications the replay leaves out because a level was unseen in training."""
+    rows = complete(applicants(spark, tables_dir))
+    at = F.lit(cutoff).cast("timestamp_ntz")
+    model = staged_pipeline().fit(rows.where(F.col("applied_at") < at))
+    later = rows.where(~(F.col("applied_at") < at))
+    return later.agg(F.count_if(~seen_levels_filter(model)).alias("n_left_out"), F.count(F.lit(1)).alias("n_later"))
+
+
 @job
 def credit_cv_tuning(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Two-fold cross-validated AUC of the staged model over the penalty grid."""
@@ -243,6 +253,17 @@ def credit_risk_threshold_metrics(spark: SparkSession, tables_dir: str) -> DataF
     return credit_risk_logistic_report(spark, tables_dir).thresholds
 
 
+# SQL stating the replay's left-out count (a check, not used by the job).
+REPLAY_UNSEEN_SQL = """WITH complete AS (
+  SELECT * FROM applicants WHERE gender IS NOT NULL AND major IS NOT NULL AND age IS NOT NULL
+    AND gpa IS NOT NULL AND hrs IS NOT NULL AND risk IS NOT NULL
+), train AS (SELECT * FROM complete WHERE applied_at < TIMESTAMP '2026-04-01 00:00:00'),
+later AS (SELECT * FROM complete WHERE NOT (applied_at < TIMESTAMP '2026-04-01 00:00:00'))
+SELECT count(*) FILTER (WHERE gender NOT IN (SELECT gender FROM train) OR major NOT IN (SELECT major FROM train)
+    OR risk NOT IN (SELECT risk FROM train)) AS n_left_out,
+  count(*) AS n_later
+FROM later"""
+
 # SQL stating the stored feature table (a check, not used by the job).
 FEATURES_STORE_SQL = """WITH complete AS (
   SELECT * FROM applicants WHERE gender IS NOT NULL AND major IS NOT NULL AND age IS NOT NULL

@@ -49,6 +49,7 @@ CASES = [
     (faces.face_quarantine, faces.QUARANTINE_SQL),
     (fertility.fertility_stump, fertility.STUMP_SQL),
     (credit.credit_features_store, credit.FEATURES_STORE_SQL),
+    (credit.credit_replay_unseen, credit.REPLAY_UNSEEN_SQL),
 ]
 
 
