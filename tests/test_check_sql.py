@@ -50,6 +50,7 @@ CASES = [
     (fertility.fertility_stump, fertility.STUMP_SQL),
     (credit.credit_features_store, credit.FEATURES_STORE_SQL),
     (credit.credit_replay_unseen, credit.REPLAY_UNSEEN_SQL),
+    (shelters.shelter_city_profile, shelters.CITY_PROFILE_SQL),
 ]
 
 
