@@ -158,7 +158,8 @@ class CreditLogisticReport:
 def credit_risk_logistic_report(spark: SparkSession, tables_dir: str) -> CreditLogisticReport:
     """Encode, store, fit the elastic-net logistic model of risk, and evaluate it."""
     level_table = levels(applicants(spark, tables_dir), CATEGORY_COLUMNS)
-    store = store_features(spark, tables_dir)
+    # A folder of its own per run, so the fit reads exactly what this run stored.
+    store = store_features(spark, tables_dir, work_path(spark, "credit_risk_features", unique=True))
     from pyspark.ml.functions import array_to_vector
 
     train = store.table.select("obs", array_to_vector("features").alias("features"), "label")
