@@ -114,3 +114,14 @@ def test_adoption_regression_is_the_minimiser(spark, tables_small):
     check(found, shelters.FEATURES, c, w)
     pred = c + x @ w
     assert found["rmse"] == pytest.approx(float(np.sqrt(np.mean((y - pred) ** 2))), rel=1e-6)
+
+
+def test_mpg_residuals_follow_the_reported_weights(spark, tables_small):
+    terms = estimates(vehicles.vehicle_mpg_regression(spark, tables_small))
+    got = vehicles.vehicle_mpg_residuals(spark, tables_small).toPandas()
+    rows = vehicles.vehicle_table(spark, tables_small).toPandas()
+    merged = got.merge(rows, on=["file_name", "line_no", "mpg"])
+    pred = terms["intercept"] + sum(terms[f] * merged[f] for f in vehicles.MPG_FEATURES)
+    assert len(got) == len(rows)
+    assert np.allclose(merged["prediction"], pred, rtol=1e-9, atol=1e-9)
+    assert np.allclose(merged["residual"], merged["mpg"] - merged["prediction"])
