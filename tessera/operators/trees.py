@@ -81,6 +81,14 @@ def tree_summary(spark: SparkSession, model) -> DataFrame:
     return spark.createDataFrame(rows, "tree int, depth int, num_nodes int")
 
 
+def feature_importance(spark: SparkSession, model, feature_names: Sequence[str]) -> DataFrame:
+    """``feature``, ``importance``: each feature's share of the impurity reduction (sums to 1)."""
+    fitted = _tree_model(model)
+    values = fitted.featureImportances.toArray()
+    rows = [(name, float(values[i])) for i, name in enumerate(feature_names)]
+    return spark.createDataFrame(rows, "feature string, importance double")
+
+
 def tree_nodes(spark: SparkSession, model, feature_names: Sequence[str]) -> DataFrame:
     """The split rules and leaf values of a tree or forest as a table.
 

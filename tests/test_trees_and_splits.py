@@ -134,3 +134,10 @@ def test_biopsy_node_table_is_a_binary_tree(spark, tables_small):
     assert len(leaves) == len(inner) + 1
     assert all(n["feature"] in biopsies.MEASUREMENTS and n["threshold"] is not None for n in inner)
     assert max(n["depth"] for n in nodes) <= 5
+
+
+def test_birth_tree_importance_sums_to_one(spark, tables_small):
+    got = births.birth_tree_feature_importance(spark, tables_small).toPandas()
+    assert list(got["feature"]) == births.FEATURES
+    assert got["importance"].sum() == pytest.approx(1.0)
+    assert (got["importance"] >= 0).all()
