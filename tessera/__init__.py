@@ -14,6 +14,7 @@ Layout:
 * ``operators`` - statistics, curves, encoders, models and their reports.
 * ``plans``     - end-to-end jobs over the project tables.
 * ``streaming`` - Structured Streaming versions of the ingest and scoring jobs.
+* ``cli``       - run one job from the command line.
 """
 
 __version__ = "0.1.0"
