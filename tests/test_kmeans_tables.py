@@ -58,3 +58,12 @@ def test_per_image_colour_clusters(spark, tables_small):
         mine = pts[pts["image_id"] == image][pixels.CHANNELS].to_numpy(float)
         assert part["n_rows"].sum() == len(mine)
         laws(mine, centres)
+
+
+def test_per_image_assignment_matches_cluster_counts(spark, tables_small):
+    clusters = pixels.pixel_colour_clusters_per_image(spark, tables_small).toPandas()
+    assigned = pixels.pixel_cluster_assign_per_image(spark, tables_small).toPandas()
+    assert len(assigned) == pixels.pixels(spark, tables_small).count()
+    counts = assigned.groupby(["image_id", "cluster"]).size()
+    for _, r in clusters.iterrows():
+        assert counts.get((r["image_id"], r["cluster"]), 0) == r["n_rows"]
