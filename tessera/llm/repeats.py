@@ -16,8 +16,8 @@ disk.  Two things keep it small:
   bucket, and few ties are left to resolve within it.
 
 Identical texts are looked at once, with their number.  A rank that more than
-``bucket_limit`` samples share is not given to one task: its suffixes are
-counted one by one across all tasks instead, with the same result.
+``bucket_limit`` samples share is not given to one task: the different suffixes of each text
+are counted across all tasks instead, with the same result.
 
 Defined results: a null text is an empty one.  Texts shorter than ``length``
 lose nothing.  Repeated rows count as other places.  An empty table gives an
@@ -126,11 +126,13 @@ def suffix_buckets(texts: DataFrame, length: int, crowded: bool) -> DataFrame:
     """Suffixes that may have an equal, by the rank of their sample: ``bucket``, ``digest``, ``copies``, ``at`` and ``stretch``.
 
     ``stretch`` holds the text of neighbouring suffixes from byte ``at`` on.
-    With ``crowded``, it is the samples of overfull ranks instead, one suffix a
-    row, whose own hash is the bucket and whose ``stretch`` is null.
+    With ``crowded``, it is the samples of overfull ranks instead, a row for
+    each different suffix of a text: its own hash is the bucket, ``at`` holds
+    all its places, ``copies`` counts them and ``stretch`` is null.
     """
     half = length // 4
-    kind = pa.schema([("bucket", pa.int64()), ("digest", pa.binary()), ("copies", pa.int64()), ("at", pa.int64()), ("stretch", pa.binary())])
+    place = pa.list_(pa.int64()) if crowded else pa.int64()
+    kind = pa.schema([("bucket", pa.int64()), ("digest", pa.binary()), ("copies", pa.int64()), ("at", place), ("stretch", pa.binary())])
 
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows, size = [], 0
@@ -143,9 +145,12 @@ def suffix_buckets(texts: DataFrame, length: int, crowded: bool) -> DataFrame:
             if not len(starts):
                 continue
             if crowded:
-                for start, key in zip(starts.tolist(), string_hashes(raw, starts, length).view(np.int64).tolist()):
-                    rows.append((key, row["digest"], row["copies"], start, None))
-                size += 60 * len(starts)
+                keys = string_hashes(raw, starts, length).view(np.int64)
+                order = np.argsort(keys, kind="stable")
+                different, first = np.unique(keys[order], return_index=True)
+                for key, places in zip(different.tolist(), np.split(starts[order], first[1:])):
+                    rows.append((key, row["digest"], row["copies"] * len(places), places.tolist(), None))
+                size += 60 * len(different) + 8 * len(starts)
             else:
                 edges = np.flatnonzero(np.diff(tied[starts]) != 0)
                 first, last = starts[np.r_[0, edges + 1]], starts[np.r_[edges, len(starts) - 1]]
@@ -159,11 +164,11 @@ def suffix_buckets(texts: DataFrame, length: int, crowded: bool) -> DataFrame:
         if rows:
             yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), kind)], schema=kind)
 
-    return texts.mapInArrow(emit, "bucket long, digest binary, copies long, at long, stretch binary")
+    return texts.mapInArrow(emit, f"bucket long, digest binary, copies long, at {'array<long>' if crowded else 'long'}, stretch binary")
 
 
 def sort_buckets(suffixes: DataFrame, length: int) -> DataFrame:
-    """Byte ranges (``digest``, ``since``, ``until``) of the strings that occur again, one stretch of buckets at a time."""
+    """Byte ranges (``digest``, ``ranges``) of the strings that occur again, one stretch of buckets at a time."""
 
     def settle(rows: list[pa.RecordBatch]) -> pa.RecordBatch:
         table = pa.Table.from_batches(rows).combine_chunks()
@@ -211,13 +216,15 @@ def sort_buckets(suffixes: DataFrame, length: int) -> DataFrame:
             yield settle(held)
 
     dealt = suffixes.repartition(shuffle_width(suffixes), "bucket").sortWithinPartitions("bucket")
-    return dealt.mapInArrow(sort, "digest binary, since long, until long")
+    found = dealt.mapInArrow(sort, "digest binary, since long, until long")
+    return found.select("digest", F.array(F.struct("since", "until")).alias("ranges"))
 
 
 def count_suffixes(suffixes: DataFrame, length: int) -> DataFrame:
     """The same ranges for single suffixes, counted by their own hashes."""
     again = suffixes.groupBy("bucket").agg(F.sum("copies").alias("places")).where("places > 1").select("bucket")
-    return suffixes.join(again, "bucket").select("digest", F.col("at").alias("since"), (F.col("at") + length).alias("until"))
+    ranges = F.transform("at", lambda p: F.struct(p.alias("since"), (p + length).alias("until")))
+    return suffixes.join(again, "bucket").select("digest", ranges.alias("ranges"))
 
 
 def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
@@ -242,7 +249,7 @@ def cut_spans(texts: DataFrame, spans: DataFrame) -> DataFrame:
                     kept.append(b"".join([*left, raw[done:]]))
                 yield pa.RecordBatch.from_arrays([some.column("digest"), pa.array(merged, span), pa.array(kept, pa.binary())], ["digest", "spans", "kept"])
 
-    ranges = spans.groupBy("digest").agg(F.collect_set(F.struct("since", "until")).alias("ranges"))
+    ranges = spans.groupBy("digest").agg(F.flatten(F.collect_list("ranges")).alias("ranges"))
     return texts.select("digest", "text").join(ranges, "digest").mapInArrow(cut, "digest binary, spans array<struct<since:long,until:long>>, kept binary")
 
 

@@ -50,7 +50,8 @@ class SequenceWriter:
         self.held.append(ids.astype(self.width))
         self.n_held += len(ids)
         if self.n_held >= self.length * self.batch:
-            self._write(self.n_held // self.length)
+            # Full batches only, so that a sequence's number says where it lies.
+            self._write(self.n_held // (self.length * self.batch) * self.batch)
 
     def _write(self, sequences: int) -> None:
         ids = np.concatenate(self.held) if self.held else np.empty(0, self.width)
