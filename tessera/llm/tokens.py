@@ -5,20 +5,30 @@ from __future__ import annotations
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
 from tokenizers import Tokenizer
 
+# Spark keeps every core busy with tasks of its own.
+os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
+
 #: White space as byte-level tokenizers see it (the Unicode White_Space property).
 WHITE = "\t-\r \x85\xa0  -     　"
-#: What a text must not hold to be cut at every space and line break: white space in a row, or any other kind.
-UNEVEN = re.compile(f"[ \n][ \n]|[{WHITE.replace(' ', '')}](?<!\n)")
+#: White space other than spaces and line breaks, within ASCII and beyond.
+RARE = ("\t\v\f\r", "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B))))
 #: The cut that always holds: a word takes one space before it along, other white space stays together.
 PIECE = re.compile(f" ?[^{WHITE}]+|[{WHITE}]+(?![^{WHITE}])|[{WHITE}]+")
 
 
+def evenly_spaced(text: str) -> bool:
+    """Whether words are parted by one space or line break each, so that the text can be cut at every one."""
+    rare = RARE[0] if text.isascii() else RARE[0] + RARE[1]
+    return not any(pair in text for pair in ("  ", "\n\n", " \n", "\n ")) and not any(c in text for c in rare)
+
+
 def default_tokenizer() -> str:
     """The byte-level tokenizer in the folder that the environment variable TOKENIZER_DIR names."""
     return os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
@@ -33,7 +43,7 @@ class Encoder:
     words are remembered at a time.
     """
 
-    def __init__(self, path: str, memo: int = 800_000, chunk_chars: int = 1_000_000):
+    def __init__(self, path: str, memo: int = 1_200_000, chunk_chars: int = 1_000_000):
         self.tokenizer = Tokenizer.from_file(path)
         with open(path, encoding="utf-8") as file:
             parts = json.load(file)
@@ -55,7 +65,7 @@ class Encoder:
             new = list(words)
         # A piece that starts with a line break stands as it is; any other had a space before it.
         found = self.tokenizer.encode_batch_fast([w if w[:1] == "\n" else f" {w}" for w in new], add_special_tokens=False)
-        self.known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
 
     def _whole(self, text: str) -> bytes:
         if self.by_word and not any(s in text for s in self.special):
@@ -66,7 +76,7 @@ class Encoder:
     def _chunk(self, texts: list[str]) -> Iterator[bytes]:
         cut = []
         for text in texts:
-            even = self.by_word and not UNEVEN.search(text) and not any(s in text for s in self.special)
+            even = self.by_word and evenly_spaced(text) and not any(s in text for s in self.special)
             cut.append(text.replace("\n", " \n").split(" ") if even else None)
         self._learn({w for words in cut if words for w in words[1:]})
         for text, words in zip(texts, cut):
