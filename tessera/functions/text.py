@@ -10,10 +10,11 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-# A plain decimal number: optional minus sign, digits, optional fraction.
-DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?$"
+# A plain decimal number: optional minus sign, digits, optional fraction, and
+# nothing after it (``$`` would let a line break through).
+DECIMAL_PATTERN = r"^-?[0-9]+(\.[0-9]+)?\z"
 # A plain integer: optional minus sign and digits.
-INTEGER_PATTERN = r"^-?[0-9]+$"
+INTEGER_PATTERN = r"^-?[0-9]+\z"
 
 
 def split_keep_empty(line: Column, pattern: str) -> Column:
@@ -23,7 +24,7 @@ def split_keep_empty(line: Column, pattern: str) -> Column:
 
 def trim_spaces(line: Column) -> Column:
     """Remove leading and trailing spaces only; tabs are kept."""
-    return F.regexp_replace(line, r"^ +| +$", "")
+    return F.regexp_replace(line, r"^ +| +\z", "")
 
 
 def is_decimal(field: Column) -> Column:

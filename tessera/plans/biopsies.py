@@ -27,7 +27,7 @@ NUM_COMPONENTS = 10
 # so from k-means|| starts the fit needs 30-40 rounds to reach a fixed point
 # (every row nearest its own centre, every centre the mean of its rows); the
 # fit stops as soon as the centres stop moving.
-KMEANS_MAX_ROUNDS = 100
+KMEANS_MAX_ROUNDS = 1000
 
 
 def biopsies(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -26,7 +26,7 @@ from tessera.operators.linear import coefficients, logistic_regression, positive
 from tessera.operators.tuning import grid_results
 from tessera.plans.applicants import CATEGORY_COLUMNS, applicants, complete
 from tessera.plans.registry import job
-from tessera.session import work_path
+from tessera.session import tables_key, work_path
 from tessera.sources.sinks import write_parquet
 
 # Feature order of the staged model and of the stored feature table.
@@ -93,7 +93,7 @@ def credit_risk_staged_report(spark: SparkSession, tables_dir: str, save: bool =
     model = staged_pipeline().fit(train)
     path = None
     if save:
-        path = work_path(spark, "credit_risk_staged_model")
+        path = work_path(spark, f"credit_risk_staged_model-{tables_key(tables_dir)}")
         model.write().overwrite().save(path)
     return StagedModelReport(model, coefficients(spark, model, STAGED_FEATURES), label_order(model), path)
 
@@ -119,7 +119,7 @@ def store_features(spark: SparkSession, tables_dir: str, path: str | None = None
     to it (``<path>-levels``) so later readers can decode the numbers.  Both
     folders are replaced on rerun.
     """
-    path = path or work_path(spark, "credit_features")
+    path = path or work_path(spark, f"credit_features-{tables_key(tables_dir)}")
     train = complete(applicants(spark, tables_dir))
     fitted = indexer(CATEGORY_COLUMNS, ["gender_index", "major_index", "label"]).fit(train)
     table = fitted.transform(train).select(

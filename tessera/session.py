@@ -7,6 +7,7 @@ shared by all executors, so it survives the loss of any one of them.
 
 from __future__ import annotations
 
+import hashlib
 import tempfile
 import uuid
 
@@ -58,6 +59,11 @@ def work_path(spark: SparkSession, name: str, unique: bool = False) -> str:
     return f"{base}-{uuid.uuid4().hex}" if unique else base
 
 
+def tables_key(tables_dir: str) -> str:
+    """A short name for a tables folder, so that jobs on different folders write to different places."""
+    return hashlib.sha256(tables_dir.rstrip("/").encode()).hexdigest()[:12]
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` in the shared checkpoint folder and cut its lineage."""
     shared_root(df.sparkSession)

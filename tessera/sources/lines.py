@@ -52,7 +52,7 @@ def data_lines(lines: DataFrame, header: bool = True) -> DataFrame:
 def _prepared(line: Column, fmt: LineFormat) -> Column:
     out = line
     if fmt.strip_suffix:
-        out = F.regexp_replace(out, "\\Q" + fmt.strip_suffix + "\\E$", "")
+        out = F.regexp_replace(out, "\\Q" + fmt.strip_suffix + "\\E\\z", "")
     if fmt.trim:
         out = trim_spaces(out)
     return out

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from tessera.functions.text import is_decimal
+from tessera.plans.faces import face_quarantine
 from tessera.plans import births, commute, faces, shelters, vehicles
 from tessera.sources.lines import parse_lines, quarantine, valid_rows
 
@@ -98,3 +100,15 @@ def test_parsers_on_tables_with_nulls_and_repeats(spark):
     assert recs.na.drop().count() == recs.count()
     widths = faces.face_vectors_parse(spark, odd).selectExpr("size(features) AS w").distinct().collect()
     assert [r["w"] for r in widths] in ([64], [])
+
+
+def test_a_line_break_after_a_number_is_not_a_number(spark):
+    fields = spark.createDataFrame([("1.5",), ("1.5\n",), ("1.5\r",), ("-2",)], "x string")
+    assert [r.ok for r in fields.select(is_decimal(fields.x).alias("ok")).collect()] == [True, False, False, True]
+
+
+def test_a_missing_first_value_is_no_fault_of_width(spark, tmp_path):
+    # A made-up face line whose first value is missing.
+    rows = [("f", 1, "," + ",".join(["1"] * 63)), ("f", 2, ",".join(["1"] * 63))]
+    spark.createDataFrame(rows, "file_name string, line_no int, line string").write.parquet(f"{tmp_path}/face_lines.parquet")
+    assert {r.line_no: r.reason for r in face_quarantine(spark, str(tmp_path)).collect()} == {1: "number", 2: "width"}

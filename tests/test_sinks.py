@@ -2,6 +2,11 @@
 
 from __future__ import annotations
 
+from pyspark.ml import PipelineModel
+
+from tessera.plans.applicants import applicants, complete
+from tessera.plans.credit import credit_features_store, credit_risk_staged_report
+from tessera.plans.shelters import shelter_csv_export
 from tessera.plans import credit, shelters
 from tessera.session import work_path
 
@@ -24,3 +29,17 @@ def test_feature_store_round_trip_and_levels(spark, tables_small):
     levels = spark.read.parquet(store.levels_path)
     risk = {r["level"]: r["index"] for r in levels.where("feature = 'risk'").collect()}
     assert set(risk.values()) == {0.0, 1.0}
+
+
+def test_jobs_on_two_table_folders_keep_both_outputs(spark, tables_small, tables_tiny):
+    first, second = credit_features_store(spark, tables_small), credit_features_store(spark, tables_tiny)
+    assert first.count() > second.count() > 0
+    first, second = shelter_csv_export(spark, tables_small), shelter_csv_export(spark, tables_tiny)
+    assert first.count() > second.count() > 0
+
+
+def test_saved_credit_model_scores_new_rows(spark, tables_small, tables_tiny):
+    saved = credit_risk_staged_report(spark, tables_small).model_path
+    credit_risk_staged_report(spark, tables_tiny)
+    scored = PipelineModel.load(saved).transform(complete(applicants(spark, tables_small)))
+    assert scored.where("prediction IN (0, 1)").count() == scored.count() > 0
