@@ -92,19 +92,20 @@ def weighted_samples(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Consistent weighted samples of a set: equal sets, equal samples; similar sets, mostly equal ones."""
     best = np.full(SAMPLES, np.inf, np.float32)
     drawn = np.zeros(SAMPLES, np.uint64)
-    columns = np.arange(SAMPLES)
+    samples = np.arange(SAMPLES)
     log_weights = np.log(weights).astype(np.float32)
-    for at in range(0, len(grams), 1024):
-        g = grams[at : at + 1024]
-        draw = ((g[:, None] * _TURNS[None, :]) >> np.uint64(48)).astype(np.int32)
-        r, beta = _R[draw], _BETA[draw]
-        step = np.floor(log_weights[at : at + 1024, None] / r + beta)
-        rank = _LOG_C[draw] - r * (step - beta + 1)
-        first = rank.argmin(axis=0)
-        value = rank[first, columns]
+    # A few hundred shingles at a time stay in the processor's cache.
+    for at in range(0, len(grams), 512):
+        g = grams[at : at + 512]
+        draw = ((g[None, :] * _TURNS[:, None]) >> np.uint64(48)).astype(np.int64)
+        r, beta = _R.take(draw), _BETA.take(draw)
+        step = np.floor(log_weights[None, at : at + 512] / r + beta)
+        rank = _LOG_C.take(draw) - r * (step - beta + 1)
+        first = rank.argmin(axis=1)
+        value = rank[samples, first]
         better = value < best
         best[better] = value[better]
-        with_step = g[first] + step[first, columns].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
+        with_step = g[first] + step[samples, first].astype(np.int64).astype(np.uint64) * np.uint64(0x9E3779B97F4A7C15)
         drawn[better] = with_step[better]
     return _mixed(drawn)
 
@@ -132,7 +133,9 @@ def corpus_rarity(texts: DataFrame) -> Rarity:
         for batch in batches:
             for text in batch.column("text"):
                 grams, _ = shingles(text.as_py(), hashes)
-                np.add.at(counts, np.unique(grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64), 1)
+                # Sorted shingles have sorted first bits: each place is counted once for a document.
+                places = (grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)
+                counts[places[np.diff(places, prepend=-1) != 0]] += 1
             n += batch.num_rows
         if n:
             parts = [c.tobytes() for c in counts.reshape(SLICES, width)]
