@@ -16,7 +16,7 @@ from tokenizers import Tokenizer
 os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
 
 #: White space as byte-level tokenizers see it (the Unicode White_Space property).
-WHITE = "\t-\r \x85\xa0  -     　"
+WHITE = "\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space other than spaces and line breaks, within ASCII and beyond.
 RARE = ("\t\v\f\r", "\x85\xa0\u1680\u2028\u2029\u202f\u205f\u3000" + "".join(map(chr, range(0x2000, 0x200B))))
 #: The cut that always holds: a word takes one space before it along, other white space stays together.
