@@ -11,13 +11,12 @@ curves are exact and serve as a check of the curve machinery on real data.
 
 from __future__ import annotations
 
-from pyspark.ml.classification import LogisticRegression
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.functions.keys import keyed_side
 from tessera.operators import curves
-from tessera.operators.encoding import category_index, indexer, assembler, levels
+from tessera.operators.encoding import category_index, indexer, levels, with_category_index
 from tessera.operators.linear import EXACT_MAX_ITER, EXACT_TOL, coefficients, fit_logistic
 from tessera.plans.registry import job
 from tessera.session import read_table
@@ -60,7 +59,7 @@ def applicants_assembled_features(spark: SparkSession, tables_dir: str) -> DataF
     """Complete applications as the named feature vector the risk models read."""
     df = complete(applicants(spark, tables_dir))
     names = ["gender_index", "major_index", "age", "gpa", "hrs"]
-    idx = indexer(["gender", "major"], ["gender_index", "major_index"]).fit(df).transform(df)
+    idx = with_category_index(df, category_index(df, ["gender", "major"]), {"gender": "gender_index", "major": "major_index"})
     return idx.select(
         "obs",
         F.array(*[F.col(c).cast("double") for c in names]).alias("features"),

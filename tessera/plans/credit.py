@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import keyed_fold
 from tessera.operators import curves
-from tessera.operators.encoding import assembler, category_index, indexer, levels
+from tessera.operators.encoding import assembler, category_index, indexer, levels, with_category_index
 from tessera.operators.linear import coefficients, logistic_regression, positive_probability
 from tessera.operators.tuning import grid_results
 from tessera.plans.applicants import CATEGORY_COLUMNS, applicants, complete
@@ -60,18 +60,18 @@ def staged_pipeline(reg: float = 0.3, l1_ratio: float = 0.8, unseen_features: st
     )
 
 
-def seen_levels_filter(model: PipelineModel, with_label: bool = True):
-    """True for rows whose category levels were all seen when ``model`` was fitted.
+def mark_seen(model: PipelineModel, rows: DataFrame, with_label: bool = True) -> DataFrame:
+    """``rows`` with ``seen``: whether all category levels were there when ``model`` was fitted.
 
-    The level lists come from the fitted indexers, so they are bounded by the
-    model's size.
+    The model's own indexers tell, which number an unseen level or a null
+    behind all others.  Without ``with_label`` the risk level does not matter.
     """
-    cols = ["gender", "major"] + (["risk"] if with_label else [])
-    cond = None
-    for stage, col in zip(model.stages[:3], cols):
-        known = F.col(col).isin(list(stage.labelsArray[0]))
-        cond = known if cond is None else cond & known
-    return F.coalesce(cond, F.lit(False))
+    out, seen = rows, F.lit(True)
+    for stage in model.stages[: 3 if with_label else 2]:
+        place = f"_{stage.getOutputCols()[0]}"
+        out = stage.copy().setHandleInvalid("keep").setOutputCols([place]).transform(out)
+        seen = seen & (F.col(place) < len(stage.labelsArray[0]))
+    return out.select(*rows.columns, seen.alias("seen"))
 
 
 def label_order(model: PipelineModel) -> list[str]:
@@ -121,20 +121,15 @@ def store_features(spark: SparkSession, tables_dir: str, path: str | None = None
     """
     path = path or work_path(spark, f"credit_features-{tables_key(tables_dir)}")
     train = complete(applicants(spark, tables_dir))
-    fitted = indexer(CATEGORY_COLUMNS, ["gender_index", "major_index", "label"]).fit(train)
-    table = fitted.transform(train).select(
+    index = category_index(train, CATEGORY_COLUMNS)
+    table = with_category_index(train, index, {"gender": "gender_index", "major": "major_index", "risk": "label"}).select(
         "obs",
         F.array(*[F.col(c).cast("double") for c in STORED_FEATURES]).alias("features"),
         F.col("label").cast("double").alias("label"),
     )
     write_parquet(table, path)
-    order = [
-        (col, level, float(i))
-        for col, labels in zip(CATEGORY_COLUMNS, fitted.labelsArray)
-        for i, level in enumerate(labels)
-    ]
     levels_path = f"{path}-levels"
-    write_parquet(spark.createDataFrame(order, "feature string, level string, index double"), levels_path)
+    write_parquet(index.select("feature", "level", "index"), levels_path)
     return FeatureStore(path, levels_path, spark.read.parquet(path))
 
 
@@ -199,9 +194,9 @@ def credit_model_replay_report(
     train = rows.where(F.col("applied_at") < at)
     later = rows.where(~(F.col("applied_at") < at))
     model = staged_pipeline().fit(train)
-    seen = seen_levels_filter(model)
-    left_out = later.where(~seen).count()
-    out = model.transform(later.where(seen))
+    marked = mark_seen(model, later)
+    left_out = marked.where("NOT seen").count()
+    out = model.transform(marked.where("seen"))
     scored = out.select("obs", "label", positive_probability().alias("probability"), "prediction")
     return ReplayReport(scored, left_out, label_order(model))
 
@@ -217,9 +212,11 @@ def credit_replay_unseen(spark: SparkSession, tables_dir: str, cutoff: datetime
     """How many later applications the replay leaves out because a level was unseen in training."""
     rows = complete(applicants(spark, tables_dir))
     at = F.lit(cutoff).cast("timestamp_ntz")
-    model = staged_pipeline().fit(rows.where(F.col("applied_at") < at))
-    later = rows.where(~(F.col("applied_at") < at))
-    return later.agg(F.count_if(~seen_levels_filter(model)).alias("n_left_out"), F.count(F.lit(1)).alias("n_later"))
+    index = category_index(rows.where(F.col("applied_at") < at), CATEGORY_COLUMNS)
+    later = rows.where(~(F.col("applied_at") < at)).select("obs", *CATEGORY_COLUMNS)
+    places = {c: f"{c}_index" for c in CATEGORY_COLUMNS}
+    unseen = F.greatest(*[F.col(p).isNull() for p in places.values()])
+    return with_category_index(later, index, places).agg(F.count_if(unseen).alias("n_left_out"), F.count(F.lit(1)).alias("n_later"))
 
 
 @job

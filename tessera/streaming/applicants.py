@@ -21,8 +21,8 @@ from pyspark.sql.types import StructType
 from tessera.streaming.common import schema
 
 from tessera.operators.linear import positive_probability
-from tessera.plans.credit import seen_levels_filter
-from tessera.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
+from tessera.plans.credit import mark_seen
+from tessera.streaming.common import FILES_PER_BATCH, file_stream, read_batches, run_until_caught_up, write_batch
 
 SCORE_INPUTS = ["gender", "major", "age", "gpa", "hrs"]
 SCORED_SCHEMA = schema("obs bigint, received_at timestamp_ntz, probability double, prediction double")
@@ -41,17 +41,17 @@ def score_applications_stream(
     output: str,
     checkpoint: str,
     schema: StructType,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Score landed applications: ``<output>/scored`` and ``<output>/quarantine``."""
     model = scoring_model(staged)
     complete = F.lit(True)
     for c in SCORE_INPUTS:
         complete = complete & F.col(c).isNotNull()
-    usable = complete & seen_levels_filter(staged, with_label=False)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        flagged = batch.withColumn("_usable", F.coalesce(usable, F.lit(False))).persist()
+        marked = mark_seen(staged, batch, with_label=False)
+        flagged = marked.withColumn("_usable", F.col("seen") & complete).drop("seen").persist()
         scored = model.transform(flagged.where("_usable")).select(
             "obs", "received_at", positive_probability().alias("probability"), "prediction"
         )
@@ -90,7 +90,7 @@ def daily_risk_stream(
     checkpoint: str,
     schema: StructType,
     allowed_days: int = 7,
-    files_per_batch: int = 1,
+    files_per_batch: int = FILES_PER_BATCH,
 ) -> StreamingQuery:
     """Count landed applications per day, setting aside rows received too late."""
 

@@ -26,6 +26,9 @@ _TYPES = {
     "timestamp_ntz": TimestampNTZType(),
 }
 
+# Files read at once: enough for a backlog to be worked off in parallel.
+FILES_PER_BATCH = 1000
+
 
 def schema(ddl: str) -> StructType:
     """A flat schema from ``"name type, ..."`` text, built without a Spark session."""
@@ -36,7 +39,7 @@ def schema(ddl: str) -> StructType:
     return StructType(fields)
 
 
-def file_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def file_stream(spark: SparkSession, landing: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """A stream of the Parquet files landing below ``landing``, oldest first."""
     return (
         spark.readStream.schema(schema)

@@ -16,7 +16,7 @@ from tessera.streaming.common import schema
 
 from tessera.plans.commute import COMMUTE_FORMAT, recode
 from tessera.sources.lines import parse_lines, quarantine
-from tessera.streaming.common import file_stream, read_batches, run_until_caught_up, write_batch
+from tessera.streaming.common import FILES_PER_BATCH, file_stream, read_batches, run_until_caught_up, write_batch
 
 RECODED_SCHEMA = schema(
     "file_name string, line_no int, trans double, dist_km double, time_auto double, time_bus double, "
@@ -26,7 +26,7 @@ QUARANTINE_SCHEMA = schema("file_name string, line_no int, line string, reason s
 
 
 def ingest_commute_stream(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, schema: StructType, files_per_batch: int = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Process every landed survey file once: valid rows to ``<output>/valid``, bad lines to ``<output>/quarantine``."""
 

@@ -19,13 +19,13 @@ from tessera.streaming.common import schema
 
 from tessera.operators.stats import stats_aggregates, stats_long
 from tessera.plans.wellbeing import COLUMNS
-from tessera.streaming.common import file_stream, run_until_caught_up, write_batch
+from tessera.streaming.common import FILES_PER_BATCH, file_stream, run_until_caught_up, write_batch
 
 STATS_SCHEMA = schema("feature string, n bigint, mean double, variance double, nonzeros bigint")
 
 
 def survey_stats_stream(
-    spark: SparkSession, landing: str, output: str, checkpoint: str, schema: StructType, files_per_batch: int = 1
+    spark: SparkSession, landing: str, output: str, checkpoint: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
 ) -> StreamingQuery:
     """Keep running statistics of the survey columns over rows as they land."""
     rows = file_stream(spark, landing, schema, files_per_batch).na.drop("any", subset=COLUMNS)
