@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.operators.cluster import fit_kmeans
-from tessera.operators.encoding import double_array, indexer
+from tessera.operators.encoding import category_index, double_array, indexer
 from tessera.operators.linear import accuracy
 from tessera.operators.pca import PCAFit, fit_pca
 from tessera.operators.trees import fit_with_features, tree_classifier, tree_nodes, tree_summary
@@ -89,7 +89,7 @@ def biopsy_kmeans_three(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
     '_cost' holds the cluster's sum of squared distances to its centre.
     """
     rows = biopsies(spark, tables_dir)
-    fit = fit_kmeans(rows, MEASUREMENTS, k, max_iter=KMEANS_MAX_ROUNDS)
+    fit = fit_kmeans(rows, MEASUREMENTS, k, max_iter=KMEANS_MAX_ROUNDS, merge_equal=False)
     costs = fit.cluster_costs(rows).select("cluster", F.lit("_cost").alias("feature"), F.col("cost").alias("centre"))
     return fit.centre_table(spark).unionByName(costs)
 
@@ -98,7 +98,7 @@ def biopsy_kmeans_three(spark: SparkSession, tables_dir: str, k: int = 3) -> Dat
 def biopsy_kmeans_cost(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Total within-cluster sum of squares of the three-cluster fit."""
     rows = biopsies(spark, tables_dir)
-    return fit_kmeans(rows, MEASUREMENTS, k, max_iter=KMEANS_MAX_ROUNDS).total_cost(rows)
+    return fit_kmeans(rows, MEASUREMENTS, k, max_iter=KMEANS_MAX_ROUNDS, merge_equal=False).total_cost(rows)
 
 
 def fit_biopsy_pca(spark: SparkSession, tables_dir: str, k: int = NUM_COMPONENTS) -> tuple[PCAFit, DataFrame]:
@@ -127,8 +127,14 @@ def biopsy_pca_projection(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fit.project(rows, "vec").select("sample_id", "scores")
 
 
+@job
+def biopsy_projection_preview(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:
+    """A quick look at ``n`` biopsies as their ten component scores."""
+    return biopsy_pca_projection(spark, tables_dir).limit(n)
+
+
 @job
 def biopsy_label_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Diagnosis values by label index, as the tree classifier numbers them."""
-    order = biopsy_tree_report(spark, tables_dir).label_order
-    return spark.createDataFrame([(float(i), v) for i, v in enumerate(order)], "label double, diagnosis string")
+    index = category_index(biopsies(spark, tables_dir), ["diagnosis"])
+    return index.select(F.col("index").alias("label"), F.col("level").alias("diagnosis"))
