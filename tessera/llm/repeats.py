@@ -268,7 +268,8 @@ def remove_repeats(
     rows = texts.select("doc_id", "digest", F.octet_length("text").alias("n_bytes"))
 
     sample = sample_ranks(texts, length)
-    shared = sample.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    # Stored apart from the join, so that Spark can split a rank that holds a large share of the sample.
+    shared = cut_lineage(sample.groupBy("rank").agg(F.count(F.lit(1)).alias("n")).where("n > 1"))
     places = sample.join(shared, "rank").withColumn("full", F.col("n") > bucket_limit)
     pick = lambda test: F.collect_set(F.when(test, F.col("at")))
     places = places.groupBy("ref").agg(pick(~F.col("full")).alias("roomy"), pick(F.col("full")).alias("crowded"))
