@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 
 from tessera.functions.keys import keyed_side
 from tessera.operators import curves
+from tessera.operators.drift import stability_index
 from tessera.operators.encoding import category_index, indexer, levels, with_category_index
 from tessera.operators.linear import EXACT_MAX_ITER, EXACT_TOL, coefficients, fit_logistic
 from tessera.plans.registry import job
@@ -124,6 +125,15 @@ def applicant_gpa_logistic(spark: SparkSession, tables_dir: str, reg: float = 0.
     return coefficients(spark, model, ["gpa"])
 
 
+@job
+def applicant_monthly_drift(spark: SparkSession, tables_dir: str, baseline_until: str = "2026-04-01") -> DataFrame:
+    """How far each month's applications have moved from those before ``baseline_until``, feature by feature."""
+    made = F.col("applied_at").cast("date")
+    df = applicants(spark, tables_dir).where(made.isNotNull())
+    df = df.withColumn("month", F.when(made >= F.lit(baseline_until).cast("date"), F.trunc(made, "month")))
+    return stability_index(df, "month", ["gender", "major"], ["age", "gpa", "hrs"])
+
+
 # SQL stating the exact results of the jobs above (checks, not used by the jobs).
 LEVELS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS feature, {c} AS level, count(*) AS n FROM applicants GROUP BY {c}" for c in CATEGORY_COLUMNS
@@ -192,3 +202,36 @@ newton(it, c, w) AS (
 )
 SELECT 'intercept' AS term, c AS estimate FROM newton WHERE it = 40
 UNION ALL SELECT 'gpa', w FROM newton WHERE it = 40"""
+MONTHLY_DRIFT_SQL = """WITH r AS (
+  SELECT applied_at < TIMESTAMP '2026-04-01' AS base, CAST(date_trunc('month', applied_at) AS DATE) AS month, *
+  FROM applicants WHERE applied_at IS NOT NULL
+), num AS (
+  SELECT base, month, 'age' AS feature, CAST(age AS DOUBLE) AS v FROM r
+  UNION ALL SELECT base, month, 'gpa', CASE WHEN NOT isnan(gpa) THEN gpa END FROM r
+  UNION ALL SELECT base, month, 'hrs', CASE WHEN NOT isnan(hrs) THEN hrs END FROM r
+), c AS (
+  SELECT feature, v, sum(count(*)) OVER (PARTITION BY feature ORDER BY v) AS cum, sum(count(*)) OVER (PARTITION BY feature) AS total
+  FROM num WHERE base AND v IS NOT NULL GROUP BY feature, v
+), bounds AS (
+  SELECT DISTINCT feature, b FROM (
+    SELECT feature, i, min(v) AS b FROM c, range(1, 10) t(i) WHERE 10 * cum >= i * total GROUP BY feature, i)
+), places AS (
+  SELECT n.feature, n.v, count(b) AS place FROM (SELECT DISTINCT feature, v FROM num WHERE v IS NOT NULL) n
+  LEFT JOIN bounds ON bounds.feature = n.feature AND b < n.v GROUP BY n.feature, n.v
+), binned AS (
+  SELECT base, month, feature, coalesce('=' || place, 'null') AS bin FROM num LEFT JOIN places USING (feature, v)
+  UNION ALL SELECT base, month, 'gender', coalesce('=' || gender, 'null') FROM r
+  UNION ALL SELECT base, month, 'major', coalesce('=' || major, 'null') FROM r
+), q AS (
+  SELECT feature, bin, count(*) / CAST(sum(count(*)) OVER (PARTITION BY feature) AS DOUBLE) AS q FROM binned WHERE base GROUP BY feature, bin
+), m AS (
+  SELECT month, feature, bin, count(*) AS n FROM binned WHERE NOT base GROUP BY month, feature, bin
+), t AS (SELECT month, feature, CAST(sum(n) AS BIGINT) AS n_rows FROM m GROUP BY month, feature
+), both_bins AS (
+  SELECT month, feature, n_rows, bin FROM t JOIN q USING (feature)
+  UNION SELECT month, feature, n_rows, bin FROM t JOIN m USING (month, feature)
+), shares AS (
+  SELECT month, feature, n_rows, greatest(coalesce(n / CAST(n_rows AS DOUBLE), 0), 0.0001) AS p, greatest(coalesce(q, 0), 0.0001) AS q
+  FROM both_bins LEFT JOIN m USING (month, feature, bin) LEFT JOIN q USING (feature, bin)
+)
+SELECT month, feature, n_rows, sum((p - q) * ln(p / q)) AS drift FROM shares GROUP BY month, feature, n_rows"""

@@ -13,11 +13,12 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.keys import keyed_side
 from tessera.operators.cluster import fit_kmeans
 from tessera.operators.encoding import category_index, double_array, indexer
 from tessera.operators.linear import accuracy
 from tessera.operators.pca import PCAFit, fit_pca
-from tessera.operators.trees import fit_with_features, tree_classifier, tree_nodes, tree_summary
+from tessera.operators.trees import fit_with_features, forest_classifier, tree_classifier, tree_nodes, tree_summary
 from tessera.plans.registry import job
 from tessera.session import read_table
 
@@ -81,6 +82,40 @@ def biopsy_scored_preview(spark: SparkSession, tables_dir: str, n: int = 5) -> D
     return biopsy_tree_report(spark, tables_dir).scored.limit(n)
 
 
+@dataclass
+class HoldoutReport:
+    summary: DataFrame
+    scored: DataFrame
+
+
+def biopsy_holdout_report(spark: SparkSession, tables_dir: str) -> HoldoutReport:
+    """Forest and single tree, fitted on the same training samples and scored on the same held-out ones."""
+    # A missing diagnosis is a class like any other; a mark keeps it apart from all texts.
+    shown = F.coalesce(F.concat(F.lit("="), "diagnosis"), F.lit("null"))
+    rows = biopsies(spark, tables_dir).withColumn("shown", shown).withColumn("side", keyed_side(F.col("sample_id"), 0.7, 42))
+    train, test = rows.where("side = 'train'"), rows.where("side <> 'train'")
+    labels = indexer(["shown"], ["label"]).fit(train)
+    known = labels.transform(train)
+    names = F.array(*[F.lit(v) for v in labels.labelsArray[0]])
+    scored = None
+    for name, estimator in (("forest", forest_classifier()), ("tree", tree_classifier())):
+        found = fit_with_features(known, MEASUREMENTS, estimator).transform(test)
+        right = F.get(names, F.col("prediction").cast("int")) == F.col("shown")
+        found = found.select(F.lit(name).alias("model"), "sample_id", "diagnosis", right.alias("right"))
+        scored = found if scored is None else scored.unionAll(found)
+    accuracy_of = F.avg(F.col("right").cast("double"))
+    summary = scored.groupBy("model").agg(
+        F.lit(train.count()).cast("long").alias("n_train"), F.count(F.lit(1)).alias("n_test"), accuracy_of.alias("accuracy"), (1 - accuracy_of).alias("error")
+    )
+    return HoldoutReport(summary, scored)
+
+
+@job
+def biopsy_forest_holdout(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Held-out accuracy of a random forest of diagnosis beside that of a single tree."""
+    return biopsy_holdout_report(spark, tables_dir).summary
+
+
 @job
 def biopsy_kmeans_three(spark: SparkSession, tables_dir: str, k: int = 3) -> DataFrame:
     """Centres of three clusters of the raw measurements, plus each cluster's cost.

@@ -15,7 +15,7 @@ import os
 import duckdb
 import pytest
 
-from tessera.plans import applicants, births, commute, credit, faces, fertility, pixels, shelters, vehicles, wellbeing
+from tessera.plans import applicants, births, commute, credit, deliveries, faces, fertility, pixels, shelters, vehicles, wellbeing
 from tests.conftest import assert_same_rows
 
 CASES = [
@@ -51,6 +51,8 @@ CASES = [
     (credit.credit_features_store, credit.FEATURES_STORE_SQL),
     (credit.credit_replay_unseen, credit.REPLAY_UNSEEN_SQL),
     (shelters.shelter_city_profile, shelters.CITY_PROFILE_SQL),
+    (applicants.applicant_monthly_drift, applicants.MONTHLY_DRIFT_SQL),
+    (deliveries.delivered_file_copies, deliveries.FILE_COPIES_SQL),
 ]
 
 
