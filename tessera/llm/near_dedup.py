@@ -9,11 +9,14 @@ duplicates once their weighted Jaccard similarity, computed from the whole
 texts, is at least ``threshold``.  Linked documents form groups.
 
 How often shingles occur is counted over all documents in a table of fixed
-size, which is all that is sent to every task.  Within a band nobody is
-compared with everybody: members are compared with the first text of their
-band, and with the first of those sharing two and four neighbouring bands too,
-so that the many variants of one text are held against their closest kin.  The
-work is linear in the documents whatever the size of a group.
+size, which is all that is sent to every task.  Within a band, members are first
+compared with one text, the one with most ties to others.  Texts of a band that
+are still in different groups are then told apart by how they differ from that
+text: two that are alike must differ from it in the same way somewhere, however
+much of a template all of them share.  Only pairs with such a difference in
+common are compared, and no pair of a band that reaches ``threshold`` is left
+out.  Two texts at 0.8 share no band once in some 5,000 cases, more alike ones
+more rarely still; such a pair is linked only through other texts.
 
 Defined results: texts are compared word by word, ignoring case; a text of
 fewer than five words is one shingle.  Identical texts are always one group,
@@ -37,6 +40,8 @@ from tessera.session import cut_lineage, read_table
 
 GRAM, BANDS, PER_BAND = 5, 16, 4
 SAMPLES = BANDS * PER_BAND
+#: Bounds on weights give way by this share, so that rounding leaves out no pair.
+ROUNDING = 1e-5
 #: Shingles are counted by the first bits of their hash; so many slices make up the table of counts.
 COUNT_BITS, SLICES = 18, 64
 
@@ -82,11 +87,15 @@ class Rarity:
 
     def __init__(self, counts: np.ndarray, documents: int):
         scale = np.log(documents + 2.0)
+        self.counts = np.minimum(counts, documents).astype(np.float32)
         self.weight = (1 + np.log((documents + 1.0) / (np.minimum(counts, documents) + 1.0)) / scale).astype(np.float32)
 
     def weights(self, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
         return times * self.weight[(grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
 
+    def found_in(self, grams: np.ndarray) -> np.ndarray:
+        return self.counts[(grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
+
 
 def weighted_samples(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
     """Consistent weighted samples of a set: equal sets, equal samples; similar sets, mostly equal ones."""
@@ -124,6 +133,34 @@ def similarity(a: tuple[np.ndarray, np.ndarray], b: tuple[np.ndarray, np.ndarray
     return float(shared / union) if union else 1.0
 
 
+def telling_differences(text: tuple[np.ndarray, np.ndarray], first: tuple[np.ndarray, np.ndarray], rarity: Rarity, threshold: float) -> tuple[np.ndarray, np.ndarray, float]:
+    """Differences of a text from the first of its band, as far as an alike text must share one of them.
+
+    Returns their keys, for each the weight of all differences from it on, and
+    the text's excess.  Two sets are alike when what they differ in weighs at
+    most a share of both, so two texts need differences in common that weigh at
+    least the mean of their excesses.  Differences that few texts are likely to
+    have come first; the order is the same for all texts with this first one.
+    """
+    share = (1 - threshold) / (1 + threshold)
+    grams = np.union1d(text[0], first[0])
+    change = np.zeros(len(grams))
+    change[np.searchsorted(grams, text[0])] += text[1]
+    change[np.searchsorted(grams, first[0])] -= first[1]
+    grams, change = grams[change != 0], change[change != 0]
+    # What the first text shares with many others is rarely missing; what it has alone is missing nearly always.
+    found, usual = rarity.found_in(grams), np.quantile(rarity.found_in(first[0]), 0.9)
+    order = np.lexsort((grams, np.where(change > 0, found, np.maximum(usual - found, 0))))
+    keys = _mixed(grams[order] ^ (change[order] > 0).astype(np.uint64)).view(np.int64)
+    onwards = np.abs(change[order])[::-1].cumsum()[::-1]
+    excess = np.abs(change).sum() - share * text[1].sum(dtype=np.float64)
+    slack = share * first[1].sum(dtype=np.float64)
+    # One of two texts in different groups is unlike the first: its excess is over ``slack``, and no excess is under ``-slack``.
+    least = (excess + slack) / 2 if excess <= slack * (1 - ROUNDING) else (excess - slack) / 2
+    wanted = onwards >= least - ROUNDING * (slack + abs(excess))
+    return keys[wanted], onwards[wanted], float(excess)
+
+
 def corpus_rarity(texts: DataFrame) -> Rarity:
     """Count in how many documents shingles occur, over all of ``texts`` (column ``text``)."""
     width = 2**COUNT_BITS // SLICES
@@ -159,17 +196,31 @@ def corpus_rarity(texts: DataFrame) -> Rarity:
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Pairs (``a``, ``b``) to compare, from ``node`` and its array of ``bands``."""
-    members = nodes.select("node", F.posexplode("bands").alias("band", "key"), "bands")
-    firsts = nodes.select("node", F.explode("bands").alias("key")).groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n"))
-    shared = cut_lineage(members.join(firsts.where("n > 1").drop("n"), "key"))
-    next_keys = lambda n: [F.get("bands", (F.col("band") + i) % BANDS) for i in range(1, n)]
-    pairs = shared.select("node", "first")
-    for n in (2, 4):
-        closer = shared.where("node != first").select("node", F.xxhash64("key", *next_keys(n)).alias("key"))
-        heads = closer.groupBy("key").agg(F.min("node").alias("first"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n")
-        pairs = pairs.union(closer.join(heads, "key").select("node", "first"))
-    return pairs.where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+    """Every ``node`` (``a``) with the first text (``b``) of each of its ``bands``: the one that shares most bands with others."""
+    members = nodes.select("node", F.explode("bands").alias("key"))
+    sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
+    shared = cut_lineage(members.join(sizes, "key"))
+    ties = shared.groupBy("node").agg(F.sum("n").alias("ties"))
+    firsts = shared.join(ties, "node").groupBy("key").agg(F.min(F.struct(-F.col("ties"), F.col("node"))).getField("node").alias("first"))
+    return shared.join(firsts, "key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
+
+
+def with_texts(pairs: DataFrame, texts: DataFrame) -> DataFrame:
+    """``pairs`` with the ``texts`` (``node``, ``text``) of both sides."""
+    side = lambda c: texts.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
+    return pairs.join(side("a"), "a").join(side("b"), "b")
+
+
+def weighted_pairs(batch: pa.RecordBatch, rarity: Rarity, hashes: WordHashes) -> Iterator[tuple]:
+    """The weighted sets of both texts of each row; a text ``b`` that stays the same is read once."""
+    last = None, None
+    for b, x, y in zip(batch.column("b").to_pylist(), batch.column("text_a"), batch.column("text_b")):
+        sets = []
+        for text in (x,) if last[0] == b else (x, y):
+            grams, times = shingles(text.as_py(), hashes)
+            sets.append((grams, rarity.weights(grams, times)))
+        last = b, sets[1] if len(sets) > 1 else last[1]
+        yield sets[0], last[1]
 
 
 def near_duplicate_links(pairs: DataFrame, texts: DataFrame, rarity: Rarity, threshold: float) -> DataFrame:
@@ -177,23 +228,44 @@ def near_duplicate_links(pairs: DataFrame, texts: DataFrame, rarity: Rarity, thr
 
     def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
-
-        def weighted(text: str) -> tuple[np.ndarray, np.ndarray]:
-            grams, times = shingles(text, hashes)
-            return grams, rarity.weights(grams, times)
-
         for batch in batches:
-            last, kept = (None, None), []
-            for b, x, y in zip(batch.column("b").to_pylist(), batch.column("text_a"), batch.column("text_b")):
-                if last[0] != b:
-                    last = b, weighted(y.as_py())
-                kept.append(similarity(weighted(x.as_py()), last[1]) >= threshold)
+            kept = [similarity(x, y) >= threshold for x, y in weighted_pairs(batch, rarity, hashes)]
             yield batch.select(["a", "b"]).filter(pa.array(kept, pa.bool_()))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
-    some = cut_lineage(texts.join(wanted, "node"))
-    side = lambda c: some.select(F.col("node").alias(c), F.col("text").alias(f"text_{c}"))
-    return pairs.join(side("a"), "a").join(side("b"), "b").select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+    return with_texts(pairs, texts).select("a", "b", "text_a", "text_b").mapInArrow(verify, "a long, b long")
+
+
+def pairs_across_groups(pairs: DataFrame, groups: DataFrame, texts: DataFrame, rarity: Rarity, threshold: float) -> DataFrame:
+    """All pairs of texts compared with the same first one that may be alike and are not in one of ``groups`` yet."""
+    place = lambda c: groups.select(F.col("node").alias(c), F.col("component").alias(f"group_{c}"))
+    placed = pairs.join(place("a"), "a", "left").join(place("b"), "b", "left")
+    placed = cut_lineage(placed.select("a", "b", F.coalesce("group_a", "a").alias("group"), F.coalesce("group_b", "b").alias("first_group")))
+    split = placed.where("group != first_group").select("b").distinct()
+
+    def differ(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
+        for batch in batches:
+            for at in range(0, batch.num_rows, 500):
+                part = batch.slice(at, 500)
+                found = [(*telling_differences(x, y, rarity, threshold), x[1].sum(dtype=np.float64)) for x, y in weighted_pairs(part, rarity, hashes)]
+                times = [len(keys) for keys, *_ in found]
+                rows = part.select(["b", "a", "group"]).take(pa.array(np.repeat(np.arange(len(found)), times)))
+                more = [np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]), np.repeat([f[2] for f in found], times), np.repeat([f[3] for f in found], times)]
+                yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, more)], ["b", "a", "group", "key", "onwards", "excess", "size"])
+
+    told = with_texts(placed.join(split, "b"), texts).select("b", "a", "group", "text_a", "text_b")
+    told = cut_lineage(told.mapInArrow(differ, "b long, a long, group long, key long, onwards double, excess double, size double"))
+    x, y = told.alias("x"), told.alias("y")
+    give = ROUNDING * (F.col("x.size") + F.col("y.size"))
+    may_be_alike = (
+        (F.col("x.b") == F.col("y.b"))
+        & (F.col("x.key") == F.col("y.key"))
+        & (F.col("x.a") < F.col("y.a"))
+        & (F.col("x.group") != F.col("y.group"))
+        & (F.least("x.size", "y.size") >= threshold * F.greatest("x.size", "y.size") - give)
+        & (F.least("x.onwards", "y.onwards") >= (F.col("x.excess") + F.col("y.excess")) / 2 - give)
+    )
+    return x.join(y, may_be_alike).select(F.col("y.a").alias("a"), F.col("x.a").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", threshold: float = 0.8) -> DataFrame:
@@ -225,7 +297,12 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     pairs = cut_lineage(candidate_pairs(nodes))
     named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "digest")
     wanted = texts.select("digest", "text").join(named, "digest").groupBy("node").agg(F.first("text").alias("text"))
-    groups = connected_components(near_duplicate_links(pairs, wanted, rarity, threshold))
+    wanted = cut_lineage(wanted)
+    groups = cut_lineage(connected_components(near_duplicate_links(pairs, wanted, rarity, threshold)))
+    across = cut_lineage(pairs_across_groups(pairs, groups, wanted, rarity, threshold))
+    links = cut_lineage(near_duplicate_links(across, wanted, rarity, threshold))
+    if not links.isEmpty():
+        groups = connected_components(groups.select(F.col("node").alias("a"), F.col("component").alias("b")).union(links))
     placed = nodes.select("digest", "node").join(groups, "node", "left").select("digest", F.coalesce("component", "node").alias("group"))
     rows = cut_lineage(signed.select("doc_id", "digest", "row").join(placed, "digest"))
     first = F.min(F.struct(F.col("doc_id").isNull().alias("none"), F.col("doc_id"), F.col("row")))

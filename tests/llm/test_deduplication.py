@@ -64,6 +64,15 @@ def test_variants_of_one_text_stay_together_and_others_apart(spark):
     assert all(r.group_size == 1 for r in found if r.doc_id >= 60)
 
 
+def test_pairs_within_a_family_on_one_template_are_found(spark):
+    """Sixty texts share a long passage, which alone makes no two alike; every two also share most of their own part."""
+    shared = words(60, 300)
+    texts = [f"{shared} {own}" for own in (words(200 + i, 30) for i in range(30)) for own in (own, with_changes(own, 7))]
+    rows = [(i, t, "a", i, "", "") for i, t in enumerate(texts)]
+    found = near_dedup.near_duplicates(spark.createDataFrame(rows, COLUMNS)).collect()
+    assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(60)}
+
+
 def test_samples_agree_as_often_as_sets_are_alike():
     hashes = near_dedup.WordHashes()
     rarity = near_dedup.Rarity(np.zeros(2**near_dedup.COUNT_BITS), 10)
