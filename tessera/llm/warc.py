@@ -4,7 +4,8 @@ An archive opens with a skippable frame that holds its dictionary; after it,
 every record is one frame of its own.  The reader loads the dictionary,
 decodes frame by frame, so that no more than one record is in memory, and
 checks each record's version line, required headers, lengths and payload
-digest.  What is wrong with a record is said in its row, not hidden.
+digest.  What is wrong with a record is said in its row, not hidden.  Damaged
+frames in a row are one such row; reading goes on at the next sound record.
 
 Archives are written by tasks side by side under fresh names.  A payload
 stored before is not stored again: its record is a revisit that refers to the
@@ -114,6 +115,16 @@ def parse_record(raw: bytes) -> dict:
     return row
 
 
+def next_frame(data: bytes, file, chunk: int) -> bytes:
+    """What has been read of ``file`` from the next frame on, in ``data`` or after it; empty if there is none."""
+    while (at := data.find(ZSTD_FRAME)) < 0:
+        more = file.read(chunk)
+        if not more:
+            return b""
+        data = data[-3:] + more
+    return data[at:]
+
+
 def read_records(file, chunk: int = 32_768) -> Iterator[dict]:
     """The records of one open archive, in order."""
     data = file.read(8)
@@ -126,18 +137,25 @@ def read_records(file, chunk: int = 32_768) -> Iterator[dict]:
             dictionary = zstandard.ZstdCompressionDict(plain)
         data = file.read(8)
     decoder = zstandard.ZstdDecompressor(dict_data=dictionary)
+    lost = False
     while data:
-        frame, parts = decoder.decompressobj(), []
+        frame, parts, seen, problem = decoder.decompressobj(), [], [], "cut short"
         try:
             while data and not frame.eof:
+                seen.append(data)
                 parts.append(frame.decompress(data))
                 data = frame.unused_data if frame.eof else file.read(chunk)
         except zstandard.ZstdError as error:
-            # Where a frame is broken, the start of the next one is unknown.
-            yield parse_record(b"") | {"problem": f"frame: {error}"}
-            return
-        yield parse_record(b"".join(parts)) if frame.eof else parse_record(b"") | {"problem": "frame: cut short"}
-        data = data or file.read(chunk)
+            problem = error
+        record = b"".join(parts)
+        if frame.eof and (not lost or record.startswith(b"WARC/")):
+            yield parse_record(record)
+            lost, data = False, data or file.read(chunk)
+            continue
+        if not lost:
+            yield parse_record(b"") | {"problem": f"frame: {problem}"}
+        # A broken frame may have run into the next ones, so the search starts right after its first byte.
+        lost, data = True, next_frame(b"".join(seen)[1:], file, chunk)
 
 
 def write_archives(records: DataFrame, folder: str, date: str, sample_bytes: int = 1_000_000) -> DataFrame:

@@ -120,3 +120,16 @@ def test_reader_uses_the_dictionary_and_stops_at_a_broken_frame():
     rows = list(warc.read_records(io.BytesIO(head + frames[:-5])))
     assert len(rows) == 300 and rows[-1]["problem"] == "frame: cut short"
     assert list(warc.read_records(io.BytesIO(b""))) == []
+
+
+@pytest.mark.parametrize("at", [0, 4, 7, 60])
+def test_reader_goes_on_after_a_damaged_frame(at):
+    """Archives damaged on purpose, at a frame's number, head and body."""
+    packer = zstandard.ZstdCompressor(write_checksum=True)
+    frames = [packer.compress(record(record_id=f"r{i}", payload=words(i, 60).encode(), payload_digest="")) for i in range(9)]
+    for i in (3, 6, 7):
+        frames[i] = frames[i][:at] + bytes(b ^ 0xFF for b in frames[i][at : at + 3]) + frames[i][at + 3 :]
+    for chunk in (10, 32_768):
+        rows = list(warc.read_records(io.BytesIO(b"".join(frames)), chunk))
+        assert [r["record_id"] for r in rows] == ["r0", "r1", "r2", None, "r4", "r5", None, "r8"]
+        assert [r["problem"] is None for r in rows] == [r["record_id"] is not None for r in rows]
