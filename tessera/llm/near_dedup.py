@@ -18,14 +18,15 @@ common are compared, and no pair of a band that reaches ``threshold`` is left
 out.  Two texts at 0.8 share no band once in some 5,000 cases, more alike ones
 more rarely still; such a pair is linked only through other texts.
 
-Defined results: texts are compared word by word, ignoring case; a text of
-fewer than five words is one shingle.  Identical texts are always one group,
+Defined results: texts are compared word by word, ignoring case, and character
+by character in scripts written without spaces; a text of fewer than five words is one shingle.  Identical texts are always one group,
 null and empty texts too.  Repeated rows are separate documents of one group.
 An empty table gives an empty result.  Other columns play no part.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -40,6 +41,8 @@ from tessera.session import cut_lineage, read_table
 
 GRAM, BANDS, PER_BAND = 5, 16, 4
 SAMPLES = BANDS * PER_BAND
+#: Characters of scripts without spaces between words (Thai, Japanese, Chinese); each counts as a word.
+UNSPACED = re.compile("[\u0e01-\u0e3a\u0e40-\u0e5b\u2e80-\u2fd5\u3005\u3007\u3021-\u3029\u3038-\u303b\u3041-\u309f\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff\uff66-\uff9d\U00020000-\U000323af]")
 #: Bounds on weights give way by this share, so that rounding leaves out no pair.
 ROUNDING = 1e-5
 #: Shingles are counted by the first bits of their hash; so many slices make up the table of counts.
@@ -71,7 +74,8 @@ class WordHashes(dict):
 
 def shingles(text: str, hashes: WordHashes) -> tuple[np.ndarray, np.ndarray]:
     """The different shingles of a text as sorted hashes, and how often each occurs."""
-    words = text.lower().split()
+    text = text.lower()
+    words = (text if text.isascii() else UNSPACED.sub(r" \g<0> ", text)).split()
     if not words:
         return np.empty(0, np.uint64), np.empty(0, np.int64)
     h = np.fromiter(map(hashes.__getitem__, words), np.uint64, len(words))

@@ -73,6 +73,14 @@ def test_pairs_within_a_family_on_one_template_are_found(spark):
     assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(60)}
 
 
+@pytest.mark.parametrize("start", ["\u4e00", "\u3041", "\u0e01"])
+def test_edited_copies_are_alike_without_spaces_between_words(start):
+    """Made-up rows of Chinese, Japanese and Thai characters, one of which is replaced in the copy."""
+    text = "".join(chr(ord(start) + (i * i + i // 7) % 45) for i in range(300))
+    a, b = (near_dedup.shingles(t, near_dedup.WordHashes()) for t in (text, text[:150] + "x" + text[151:]))
+    assert near_dedup.similarity(a, b) > 0.9
+
+
 def test_samples_agree_as_often_as_sets_are_alike():
     hashes = near_dedup.WordHashes()
     rarity = near_dedup.Rarity(np.zeros(2**near_dedup.COUNT_BITS), 10)
