@@ -102,7 +102,8 @@ def features(text: str | None) -> tuple[int, list[int]]:
 def drawn_by_force(docs: list[tuple], target: list, percent: int) -> list[tuple]:
     found = [(i, *features(t)) for i, t in docs]
     s, t = Counter(b for *_, f in found for b in f), Counter(b for x in target for b in features(x)[1])
-    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * (s.total() + 10000) / ((s[b] + 1) * (t.total() + 10000))))
+    all_s, all_t = s.total() + 10000, t.total() + 10000
+    gain = lambda b: math.floor(1000 * math.log((t[b] + 1) * all_s / ((s[b] + 1) * all_t)))
     rows = []
     for i, n, f in found:
         draw = int(hashlib.sha256(f"42:{'' if i is None else i}".encode()).hexdigest()[:8], 16)
