@@ -12,8 +12,11 @@ DataFrame job, used where every candidate threshold must be tried.
 
 from __future__ import annotations
 
+import math
+from concurrent.futures import ThreadPoolExecutor
 from typing import Sequence
 
+from pyspark import inheritable_thread_target
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
@@ -21,10 +24,12 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import DecisionTreeRegressionModel, DecisionTreeRegressor
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tessera.functions.keys import key_fraction
 from tessera.operators.encoding import assembler
 from tessera.operators.running import running_totals
 from tessera.session import cut_lineage, remove_own_folder, work_path
@@ -65,6 +70,53 @@ def fit_with_features(df: DataFrame, features: Sequence[str], estimator) -> Pipe
     return Pipeline(stages=[assembler(features), estimator]).fit(df)
 
 
+def bootstrap_draws(row: Column, tree: int, seed: int = 42) -> Column:
+    """How often a bootstrap sample as large as the table holds a row: Poisson with mean 1, fixed by ``row``, tree and seed."""
+    fraction = key_fraction(F.concat_ws(":", F.lit(tree), row), seed)
+    share, below, draws = math.exp(-1), 0.0, F.lit(0)
+    for k in range(1, 12):
+        below += share
+        share /= k
+        draws = draws + (fraction >= below).cast("int")
+    return draws
+
+
+def out_of_bag_scores(
+    rows: DataFrame, features: Sequence[str], label: str = "label", num_trees: int = 10, max_depth: int = 5, seed: int = 42
+) -> DataFrame:
+    """Fit a forest and score each of its own training rows with the trees that never saw it.
+
+    Returns ``rows`` with ``left_out``, the numbers of the trees whose sample
+    lacks the row, and ``probability`` of label 1, the mean of those trees'
+    leaf shares (null without such a tree).  What a tree's sample holds follows
+    from the row's content and its number among exact copies, so any run on any
+    partitioning draws the same samples, and copies are drawn separately.
+    """
+    columns = rows.columns
+    copies = rows.groupBy(*columns).agg(F.count(F.lit(1)).alias("_copies"))
+    numbered = copies.withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), "_copies"))).drop("_copies")
+    name = F.to_json(F.struct(*columns, "_copy"))
+    draws = [bootstrap_draws(name, tree, seed).alias(f"_draws{tree}") for tree in range(num_trees)]
+    sampled = cut_lineage(assembler(features).transform(numbered).select("*", *draws))
+
+    def fit(tree: int):
+        # One tree of a random forest: half of the features (their root, rounded up) are tried at each split.
+        single = forest_classifier(label, 1, max_depth, seed=seed + tree).setBootstrap(False).setFeatureSubsetStrategy("sqrt")
+        return single.setWeightCol(f"_draws{tree}").fit(sampled.where(F.col(f"_draws{tree}") > 0))
+
+    with ThreadPoolExecutor(4) as pool:
+        models = list(pool.map(inheritable_thread_target(rows.sparkSession)(fit), range(num_trees)))
+    scored = sampled
+    for tree, model in enumerate(models):
+        model.setProbabilityCol("_shares").setRawPredictionCol("").setPredictionCol("")
+        share = F.when(F.col(f"_draws{tree}") == 0, vector_to_array("_shares")[1])
+        scored = model.transform(scored).withColumn(f"_share{tree}", share).drop("_shares")
+    left_out = F.filter(F.array(*[F.when(F.col(f"_draws{t}") == 0, F.lit(t)) for t in range(num_trees)]), lambda t: t.isNotNull())
+    shares = F.filter(F.array(*[F.col(f"_share{t}") for t in range(num_trees)]), lambda s: s.isNotNull())
+    mean = F.try_divide(F.aggregate(shares, F.lit(0.0), lambda a, b: a + b), F.size(shares))
+    return scored.select(*columns, left_out.alias("left_out"), mean.alias("probability"))
+
+
 def _tree_model(model):
     fitted = model.stages[-1] if isinstance(model, PipelineModel) else model
     kinds = (DecisionTreeClassificationModel, DecisionTreeRegressionModel, RandomForestClassificationModel)

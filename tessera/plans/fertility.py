@@ -17,9 +17,10 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import keyed_side
 from tessera.operators.encoding import indexer
 from tessera.operators.linear import positive_probability
-from tessera.operators.trees import best_gini_split, fit_with_features, forest_classifier, tree_nodes
+from tessera.operators.matched import matched_logistic
+from tessera.operators.trees import best_gini_split, fit_with_features, forest_classifier, out_of_bag_scores, tree_nodes
 from tessera.plans.registry import job
-from tessera.session import read_table
+from tessera.session import cut_lineage, read_table
 
 FEATURES = ["age", "parity", "induced", "spontaneous"]
 
@@ -91,6 +92,25 @@ def fertility_forest_nodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fertility_forest_report(spark, tables_dir).nodes
 
 
+@job
+def fertility_matched_logistic(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log-odds weights of the four counts, each case compared with the controls of its matched set only."""
+    rows = read_table(spark, tables_dir, "fertility_cases").na.drop("any", subset=FEATURES).distinct()
+    return matched_logistic(rows, "stratum", "is_case", FEATURES)
+
+
+@job
+def fertility_forest_oob_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every training row judged only by the trees of the forest whose sample left it out."""
+    train = cases(spark, tables_dir).where(F.col("side") == "train")
+    columns = [c for c in train.columns if c not in ("status", "side")]
+    scored = out_of_bag_scores(train.select(columns), FEATURES)
+    prediction = F.when(F.col("probability") > 0.5, 1.0).when(F.col("probability").isNotNull(), 0.0)
+    scored = cut_lineage(scored.select("case_id", "label", "left_out", "probability", prediction.alias("prediction")))
+    accuracy = scored.agg(F.avg((F.col("prediction") == F.col("label")).cast("double"))).first()[0]
+    return scored.withColumn("accuracy", F.lit(accuracy).cast("double"))
+
+
 # SQL stating the exact stump (a check, not used by the job).
 STUMP_SQL = """WITH r AS (
   SELECT CAST(spontaneous AS DOUBLE) AS v, CAST(is_case AS VARCHAR) AS s FROM fertility_cases WHERE spontaneous IS NOT NULL
