@@ -42,29 +42,30 @@ _BASE = 0x9E3779B97F4A7C15
 _SPREAD = np.uint64(0xD6E8FEB86659FD93)
 
 
-class Powers:
-    """Powers of the hash base and of its inverse, as many as were needed so far."""
+#: Long texts are worked through in pieces of so many places.
+PIECE = 2**18
 
-    def __init__(self) -> None:
-        self.up = self.down = np.ones(1, np.uint64)
 
-    def upto(self, n: int) -> tuple[np.ndarray, np.ndarray]:
-        if len(self.up) < n:
-            size = max(n, 2 * len(self.up))
-            row = lambda base: np.multiply.accumulate(np.r_[np.uint64(1), np.full(size - 1, base, np.uint64)])
-            self.up, self.down = row(_BASE), row(pow(_BASE, -1, 2**64))
-        return self.up[:n], self.down[:n]
+def _powers(base: int, n: int) -> np.ndarray:
+    return np.multiply.accumulate(np.r_[np.uint64(1), np.full(n - 1, base, np.uint64)])
 
 
-_powers = Powers()
+_UP, _DOWN = _powers(_BASE, 2 * PIECE + 1), _powers(pow(_BASE, -1, 2**64), PIECE)
 
 
 def string_hashes(raw: np.ndarray, starts: np.ndarray, length: int) -> np.ndarray:
-    """Hashes of the ``length`` bytes from each of ``starts``; equal strings have equal hashes wherever they stand."""
-    up, down = _powers.upto(len(raw) + 1)
-    sums = np.zeros(len(raw) + 1, np.uint64)
-    np.cumsum(_BYTES[raw] * up[:-1], out=sums[1:])
-    found = (sums[starts + length] - sums[starts]) * down[starts]
+    """Hashes of the ``length`` bytes (at most a piece) from each of ``starts``, which rise; equal strings have equal hashes wherever they stand."""
+    found = np.empty(len(starts), np.uint64)
+    at = 0
+    while at < len(starts):
+        first = int(starts[at])
+        until = int(np.searchsorted(starts, first + PIECE))
+        inside = starts[at:until] - first
+        part = raw[first : int(starts[until - 1]) + length]
+        sums = np.zeros(len(part) + 1, np.uint64)
+        np.cumsum(_BYTES[part] * _UP[: len(part)], out=sums[1:])
+        found[at:until] = (sums[inside + length] - sums[inside]) * _DOWN[inside]
+        at = until
     return (found ^ (found >> np.uint64(32))) * _SPREAD
 
 
@@ -74,6 +75,14 @@ def sample_positions(raw: np.ndarray, length: int) -> np.ndarray:
     It is the place of the smallest hash of eight bytes within the middle half
     of the string, the last of equal ones.
     """
+    n = len(raw) - length + 1
+    if n <= PIECE:
+        return _positions(raw, length)
+    # A string's middle half and the eight bytes from its last place lie within the string, so pieces need no more than its length.
+    return np.concatenate([_positions(raw[at : min(at + PIECE, n) + length - 1], length) + at for at in range(0, n, PIECE)])
+
+
+def _positions(raw: np.ndarray, length: int) -> np.ndarray:
     n = len(raw) - length + 1
     if n <= 0:
         return np.empty(0, np.int64)

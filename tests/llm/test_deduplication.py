@@ -138,3 +138,13 @@ def test_repeats_of_odd_and_empty_tables(odd_docs, no_docs):
     assert docs.count() == odd_docs.count() and all(len(r.kept) < 300_000 for r in cut.collect())
     docs, cut = repeats.remove_repeats(no_docs)
     assert docs.count() == cut.count() == 0
+
+
+def test_long_texts_are_hashed_and_sampled_in_pieces(monkeypatch):
+    raw = np.random.default_rng(1).integers(97, 100, 5000).astype(np.uint8)
+    raw[3000:3600] = raw[100:700]
+    whole = repeats.sample_positions(raw, 40)
+    monkeypatch.setattr(repeats, "PIECE", 64)
+    assert (repeats.sample_positions(raw, 40) == whole).all()
+    hashes = repeats.string_hashes(raw, np.arange(len(raw) - 39), 40)
+    assert (hashes[3000:3561] == hashes[100:661]).all() and len(set(hashes.tolist())) == len({raw[i : i + 40].tobytes() for i in range(len(raw) - 39)})
