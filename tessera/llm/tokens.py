@@ -56,6 +56,10 @@ class Encoder:
         )
         self.special = [x["content"] for x in parts.get("added_tokens", [])]
         self.memo, self.chunk_chars = memo, chunk_chars
+        # Whether a token starts with a space, which byte-level tokenizers write as this letter.
+        vocabulary = self.tokenizer.get_vocab()
+        self.opens_word = np.zeros(max(vocabulary.values(), default=0) + 1, bool)
+        self.opens_word[[i for token, i in vocabulary.items() if token.startswith("\u0120")]] = True
         self.known: dict[str, bytes] = {}
 
     def _learn(self, words: set[str]) -> None:
@@ -63,9 +67,18 @@ class Encoder:
         if len(self.known) + len(new) > self.memo:
             self.known.clear()
             new = list(words)
+        # Words after a space are encoded as one text, which is cut again where a token starts with a space.
+        spaced = [w for w in new if w and w[0] != "\n"]
+        (found,) = self.tokenizer.encode_batch_fast(["".join(f" {w}" for w in spaced)], add_special_tokens=False)
+        ids = np.array(found.ids, "<u4")
+        starts = np.flatnonzero(self.opens_word[ids])
+        if len(starts) == len(spaced):
+            raw, ends = ids.tobytes(), np.append(starts[1:], len(ids)) * 4
+            self.known.update((w, raw[since:until]) for w, since, until in zip(spaced, (starts * 4).tolist(), ends.tolist()))
         # A piece that starts with a line break stands as it is; any other had a space before it.
-        found = self.tokenizer.encode_batch_fast([w if w[:1] == "\n" else f" {w}" for w in new], add_special_tokens=False)
-        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(new, found))
+        rest = [w for w in new if w not in self.known]
+        pieces = self.tokenizer.encode_batch_fast([w if w[:1] == "\n" else f" {w}" for w in rest], add_special_tokens=False)
+        self.known.update((w, array("I", e.ids).tobytes()) for w, e in zip(rest, pieces))
 
     def _whole(self, text: str) -> bytes:
         if self.by_word and not any(s in text for s in self.special):
