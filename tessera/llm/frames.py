@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import re
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.session import cut_lineage
@@ -31,9 +33,11 @@ def shuffle_width(df: DataFrame) -> int:
     return max(1, int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
 
 
-def as_uri(path: str) -> str:
-    """A folder's address with its scheme, as readers outside Spark want it; a bare path is a local or mounted one."""
-    return path if ":/" in path else f"file://{path}"
+def as_uri(spark: SparkSession, path: str) -> str:
+    """A folder's address with its scheme, as readers outside Spark want it; a bare path is in the store that Spark takes it to be in."""
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    store = folder.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+    return re.sub("^file:/+", "file:///", store.makeQualified(folder).toString())
 
 
 def keep_marked(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str) -> DataFrame:
@@ -45,8 +49,9 @@ def keep_marked(docs: DataFrame, marks: DataFrame, id_col: str, text_col: str) -
     """
     rows = marks.groupBy("doc_id", "text_sha256").agg(F.max("kept").alias("kept"), F.count(F.lit(1)).alias("n"))
     rows = cut_lineage(rows.where("NOT kept OR n > 1"))
-    losers = rows.where("NOT kept").select(F.col("doc_id").alias("_lost_id"), F.col("text_sha256").alias("_lost_text"))
-    same = docs[id_col].eqNullSafe(F.col("_lost_id")) & (F.sha2(text_of(docs, text_col), 256) == F.col("_lost_text"))
+    lost_id, lost_text = fresh_names(docs, "lost_id", "lost_text")
+    losers = rows.where("NOT kept").select(F.col("doc_id").alias(lost_id), F.col("text_sha256").alias(lost_text))
+    same = docs[id_col].eqNullSafe(F.col(lost_id)) & (F.sha2(text_of(docs, text_col), 256) == F.col(lost_text))
     left = docs.join(losers, same, "left_anti")
     if rows.where("kept").isEmpty():
         return left

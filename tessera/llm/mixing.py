@@ -97,21 +97,23 @@ def mix_sources(
     totals = parts.groupBy("_source").agg(F.sum("_part").alias("source_size"))
     rank = F.row_number().over(Window.orderBy("_source")) - 1
     targets = source_targets(totals, repeating_weights(rank, weights), share, most)
-    plan = parts.join(targets, "_source").select("_source", "_place", "_before", "source_size", "target")
+    mine, at, before, all_words, aim = fresh_names(keyed, "plan_source", "plan_place", "plan_before", "plan_size", "plan_target")
+    names = {"_source": mine, "_place": at, "_before": before, "source_size": all_words, "target": aim}
+    plan = parts.join(targets, "_source").select(*[F.col(c).alias(n) for c, n in names.items()])
 
     running = Window.partitionBy(source, place).orderBy(key, size).rowsBetween(Window.unboundedPreceding, -1)
     placed = keyed.withColumn(taken, F.coalesce(F.sum(size).over(running), F.lit(0)))
-    joined = placed.join(plan, (F.col(source) == F.col("_source")) & (F.col(place) == F.col("_place")))
-    budget = F.round("target").cast("long")
-    passes = F.coalesce(F.floor(F.try_divide(budget, F.col("source_size"))), F.lit(0)).cast("long")
-    rest = budget - passes * F.col("source_size") - F.col("_before") - F.col(taken)
+    joined = placed.join(plan, (F.col(source) == F.col(mine)) & (F.col(place) == F.col(at)))
+    budget = F.round(aim).cast("long")
+    passes = F.coalesce(F.floor(F.try_divide(budget, F.col(all_words))), F.lit(0)).cast("long")
+    rest = budget - passes * F.col(all_words) - F.col(before) - F.col(taken)
     words = F.col(size) * passes + F.greatest(F.lit(0).cast("long"), F.least(F.col(size), rest))
     added = [size, total, target, taken]
     return joined.select(
         *[F.col(f"`{c}`") for c in docs.columns],
         F.col(size),
-        F.col("source_size").alias(total),
-        F.col("target").alias(target),
+        F.col(all_words).alias(total),
+        F.col(aim).alias(target),
         words.alias(taken),
     ), added
 

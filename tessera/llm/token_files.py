@@ -184,7 +184,7 @@ def read_token_files(manifest: DataFrame, folder: str) -> DataFrame:
 
 def token_file_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Write all documents as token files and list them from the files: place, size and checksum of their ids."""
-    folder = as_uri(work_path(spark, "token-files", unique=True))
+    folder = as_uri(spark, work_path(spark, "token-files", unique=True))
     manifest = write_token_files(read_table(spark, tables_dir, "documents"), folder, default_tokenizer())
     return read_token_files(manifest, folder).select(
         "doc_id",

@@ -60,12 +60,14 @@ def judge_captures(captures: DataFrame, entries: DataFrame, url_col: str = "url"
         .groupBy("look_host", "look_day")
         .agg(F.sort_array(F.collect_set("list")).alias("look_lists"))
     )
-    judged = rows.join(found, (F.col(host) == F.col("look_host")) & (F.col(day) == F.col("look_day")), "left")
+    for_host, for_day, named = fresh_names(rows, "look_host", "look_day", "look_lists")
+    found = found.select(F.col("look_host").alias(for_host), F.col("look_day").alias(for_day), F.col("look_lists").alias(named))
+    judged = rows.join(found, (F.col(host) == F.col(for_host)) & (F.col(day) == F.col(for_day)), "left")
     own = [F.col(f"`{c}`") for c in captures.columns if c.lower() not in ("host", "fetch_day", "lists", "listed")]
     return judged.select(
         *own,
         F.col(host).alias("host"),
         F.col(day).alias("fetch_day"),
-        F.coalesce("look_lists", F.array().cast("array<string>")).alias("lists"),
-        F.col("look_lists").isNotNull().alias("listed"),
+        F.coalesce(named, F.array().cast("array<string>")).alias("lists"),
+        F.col(named).isNotNull().alias("listed"),
     )

@@ -242,7 +242,7 @@ def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     records = pages.select(
         name("page_id").alias("record_id"), "uri", "payload", "payload_digest", F.when(F.col("first_id").isNotNull(), name("first_id")).alias("refers_to")
     )
-    folder = as_uri(work_path(spark, "archives", unique=True))
+    folder = as_uri(spark, work_path(spark, "archives", unique=True))
     found = read_archives(write_archives(records, folder, date="2026-01-01T00:00:00Z"), folder)
     number = lambda c: F.substring_index(c, ":", -1).try_cast("long")
     return found.select(

@@ -9,7 +9,8 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from tessera.llm import fingerprints, mixing, toxicity, url_lists
+from tessera.llm import exact_dedup, fingerprints, mixing, near_dedup, toxicity, url_lists
+from tessera.llm.frames import as_uri
 from tests.llm.conftest import words
 
 
@@ -127,3 +128,20 @@ def test_toxicity_of_odd_and_empty_tables(spark, odd_docs, no_docs, rude_docs):
     assert toxicity.drop_toxic(no_docs, labels).count() == 0
     scored, score = toxicity.fit_toxicity(rude_docs.selectExpr("text", "toxic AS label")).score(odd_docs)
     assert scored.where(F.col(score).between(0, 1)).count() == odd_docs.count()
+
+
+def test_columns_named_like_inner_ones_do_no_harm(spark, odd_rows):
+    names = ["target", "source_size", "_source", "_place", "_lost_id", "_lost_text", "look_host", "look_day", "look_lists", "kept", "n"]
+    rows = [(i, t, s, *range(len(names))) for i, t, s, *_ in odd_rows]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, " + ", ".join(f"{n} int" for n in names))
+    assert mixing.mixed_corpus(docs).columns == docs.columns and mixing.mixed_corpus(docs).count() > 0
+    different = len({t or "" for _, t, *_ in rows})
+    assert exact_dedup.drop_exact_copies(docs).count() == different
+    assert near_dedup.drop_near_duplicates(docs).columns == docs.columns
+    captures = docs.withColumn("url", F.lit("http://a.example/x")).withColumn("fetched_at", F.lit(dt.datetime(2024, 1, 5)))
+    entries = spark.createDataFrame([("ads", "example", dt.date(2024, 1, 1), True)], "list string, domain string, day date, listed boolean")
+    assert {tuple(r.lists) for r in url_lists.judge_captures(captures, entries).collect()} == {("ads",)}
+
+
+def test_bare_folders_are_in_the_store_that_spark_uses(spark):
+    assert as_uri(spark, "/some/folder") == "file:///some/folder" and as_uri(spark, "file:/some/folder") == "file:///some/folder"
