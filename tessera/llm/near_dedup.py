@@ -14,8 +14,8 @@ compared with one text, the one with most ties to others.  Texts of a band that
 are still in different groups are then told apart by how they differ from that
 text: two that are alike must differ from it in the same way somewhere, however
 much of a template all of them share.  Only pairs with such a difference in
-common are compared, and no pair of a band that reaches ``threshold`` is left
-out.  Two texts at 0.8 share no band once in some 5,000 cases, more alike ones
+common, and whose outlines of 512 bits do not rule it out, are compared, and no
+pair of a band that reaches ``threshold`` is left out.  Two texts at 0.8 share no band once in some 5,000 cases, more alike ones
 more rarely still; such a pair is linked only through other texts.
 
 Defined results: texts are compared word by word, ignoring case, and character
@@ -47,6 +47,8 @@ UNSPACED = re.compile("[\u0e01-\u0e3a\u0e40-\u0e5b\u2e80-\u2fd5\u3005\u3007\u302
 ROUNDING = 1e-5
 #: Shingles are counted by the first bits of their hash; so many slices make up the table of counts.
 COUNT_BITS, SLICES = 18, 64
+#: An outline has so many bits for each quarter that shingles weigh above 1.
+OUTLINE_BITS, LEVELS = 128, 4
 
 _random = np.random.default_rng(11)
 _TURNS = _random.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -97,6 +99,17 @@ class Rarity:
     def weights(self, grams: np.ndarray, times: np.ndarray) -> np.ndarray:
         return times * self.weight[(grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
 
+    def outline(self, grams: np.ndarray) -> np.ndarray:
+        """Whether an odd number of a set's shingles falls on each of 512 places, as eight numbers.
+
+        Where two outlines differ, the sets differ in a shingle of at least the
+        place's weight, so the places that differ bound from below how far the
+        sets are apart.  The longer the texts, the less that tells.
+        """
+        level = ((self.weights(grams, 1) - 1) * LEVELS).astype(np.int64).clip(0, LEVELS - 1)
+        place = level * OUTLINE_BITS + (grams % np.uint64(OUTLINE_BITS)).astype(np.int64)
+        return np.packbits(np.bincount(place, minlength=LEVELS * OUTLINE_BITS) % 2 == 1).view(np.int64)
+
     def found_in(self, grams: np.ndarray) -> np.ndarray:
         return self.counts[(grams >> np.uint64(64 - COUNT_BITS)).astype(np.int64)]
 
@@ -251,16 +264,22 @@ def pairs_across_groups(pairs: DataFrame, groups: DataFrame, texts: DataFrame, r
         for batch in batches:
             for at in range(0, batch.num_rows, 500):
                 part = batch.slice(at, 500)
-                found = [(*telling_differences(x, y, rarity, threshold), x[1].sum(dtype=np.float64)) for x, y in weighted_pairs(part, rarity, hashes)]
+                found, outlines = [], []
+                for x, y in weighted_pairs(part, rarity, hashes):
+                    found.append((*telling_differences(x, y, rarity, threshold), x[1].sum(dtype=np.float64)))
+                    outlines.append(rarity.outline(x[0]))
                 times = [len(keys) for keys, *_ in found]
-                rows = part.select(["b", "a", "group"]).take(pa.array(np.repeat(np.arange(len(found)), times)))
+                rows = part.select(["b", "a", "group"]).append_column("outline", pa.array(outlines, pa.list_(pa.int64())))
+                rows = rows.take(pa.array(np.repeat(np.arange(len(found)), times)))
                 more = [np.concatenate([f[0] for f in found]), np.concatenate([f[1] for f in found]), np.repeat([f[2] for f in found], times), np.repeat([f[3] for f in found], times)]
-                yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, more)], ["b", "a", "group", "key", "onwards", "excess", "size"])
+                yield pa.RecordBatch.from_arrays([*rows.columns, *map(pa.array, more)], ["b", "a", "group", "outline", "key", "onwards", "excess", "size"])
 
     told = with_texts(placed.join(split, "b"), texts).select("b", "a", "group", "text_a", "text_b")
-    told = cut_lineage(told.mapInArrow(differ, "b long, a long, group long, key long, onwards double, excess double, size double"))
+    told = cut_lineage(told.mapInArrow(differ, "b long, a long, group long, outline array<long>, key long, onwards double, excess double, size double"))
     x, y = told.alias("x"), told.alias("y")
     give = ROUNDING * (F.col("x.size") + F.col("y.size"))
+    words = range(LEVELS * OUTLINE_BITS // 64)
+    apart = sum((1 + i * 64 // OUTLINE_BITS / LEVELS) * F.bit_count(F.col("x.outline")[i].bitwiseXOR(F.col("y.outline")[i])) for i in words)
     may_be_alike = (
         (F.col("x.b") == F.col("y.b"))
         & (F.col("x.key") == F.col("y.key"))
@@ -268,6 +287,7 @@ def pairs_across_groups(pairs: DataFrame, groups: DataFrame, texts: DataFrame, r
         & (F.col("x.group") != F.col("y.group"))
         & (F.least("x.size", "y.size") >= threshold * F.greatest("x.size", "y.size") - give)
         & (F.least("x.onwards", "y.onwards") >= (F.col("x.excess") + F.col("y.excess")) / 2 - give)
+        & (apart <= (1 - threshold) / (1 + threshold) * (F.col("x.size") + F.col("y.size")) + give)
     )
     return x.join(y, may_be_alike).select(F.col("y.a").alias("a"), F.col("x.a").alias("b")).distinct()
 

@@ -73,6 +73,35 @@ def test_pairs_within_a_family_on_one_template_are_found(spark):
     assert {r.doc_id: r.group_id for r in found} == {i: i - i % 2 for i in range(60)}
 
 
+def test_groups_of_edited_templates_match_all_pairs(spark):
+    """Texts with one to seven changed words each, often the same ones: some pairs are alike, more are not."""
+    rng = np.random.default_rng(5)
+    texts = []
+    for template in (words(70, 150).split(" "), words(71, 120).split(" ")):
+        for edits in rng.integers(1, 8, 60):
+            text = list(template)
+            for at in rng.integers(0, 15, edits) * 8:
+                text[at] = f"w{rng.integers(3)}"
+            texts.append(" ".join(text))
+    docs = spark.createDataFrame([(i, t, "a", i, "", "") for i, t in enumerate(texts)], COLUMNS)
+
+    rarity, hashes = near_dedup.corpus_rarity(docs), near_dedup.WordHashes()
+    sets = [(grams, rarity.weights(grams, times)) for grams, times in (near_dedup.shingles(t, hashes) for t in texts)]
+    group, apart = list(range(len(texts))), 0
+    for i, a in enumerate(sets):
+        for j, b in enumerate(sets[:i]):
+            distance = sum(a[1]) + sum(b[1]) - 2 * sum(np.minimum(a[1][np.isin(a[0], b[0])], b[1][np.isin(b[0], a[0])]))
+            places = np.unpackbits((rarity.outline(a[0]) ^ rarity.outline(b[0])).view(np.uint8)).reshape(near_dedup.LEVELS, -1).sum(axis=1)
+            assert places @ (1 + np.arange(near_dedup.LEVELS) / near_dedup.LEVELS) <= distance + 1e-3
+            if near_dedup.similarity(a, b) >= 0.8:
+                low, high = sorted((group[i], group[j]))
+                group = [low if g == high else g for g in group]
+            else:
+                apart += 1
+    assert apart > 1000 and 2 < len(set(group)) < len(texts) - 20
+    assert {r.doc_id: r.group_id for r in near_dedup.near_duplicates(docs).collect()} == dict(enumerate(group))
+
+
 @pytest.mark.parametrize("start", ["\u4e00", "\u3041", "\u0e01"])
 def test_edited_copies_are_alike_without_spaces_between_words(start):
     """Made-up rows of Chinese, Japanese and Thai characters, one of which is replaced in the copy."""
