@@ -39,6 +39,17 @@ class Timeline:
         found = inside.withColumn("_inside", F.max("_value").over(ordered)).join(F.broadcast(carried), [self.key, "_range"], "left")
         self.rows = found.withColumn(name, F.greatest("_inside", "_carried")).drop("_value", "_inside", "_carried")
 
+    def with_totals(self, values: dict[str, Column]) -> None:
+        """Add a column for each of ``values``: its sum over the key's rows at times before each row's, null if there are none."""
+        ordered = Window.partitionBy("_range", self.key).orderBy(self.time).rangeBetween(Window.unboundedPreceding, -1)
+        parts = self.rows.join(F.broadcast(self.across), self.key, "left_semi").groupBy(self.key, "_range").agg(*[F.sum(v).alias(c) for c, v in values.items()])
+        earlier = Window.partitionBy(self.key).orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
+        carried = parts.select(self.key, "_range", *[F.sum(c).over(earlier).alias(f"_carried_{c}") for c in values])
+        found = self.rows.select("*", *[F.sum(v).over(ordered).alias(f"_inside_{c}") for c, v in values.items()])
+        found = found.join(F.broadcast(carried), [self.key, "_range"], "left")
+        total = lambda c: F.coalesce(F.col(f"_inside_{c}") + F.col(f"_carried_{c}"), f"_inside_{c}", f"_carried_{c}")
+        self.rows = found.select(*self.rows.columns, *[total(c).alias(c) for c in values])
+
 
 def micros(moment: Column) -> Column:
     """A timestamp without time zone as microseconds since 1970."""
@@ -65,6 +76,34 @@ def last_entry(rows: DataFrame, entries: DataFrame, key: str, time: str, entry:
     return found.select("_row.*", *[F.col("_last").getField(c).alias(c) for c in entry])
 
 
+def totals_before(rows: DataFrame, key: str, at: str, known: str, within: int, values: dict[str, Column], ranges: int | None = None) -> DataFrame:
+    """``rows`` with sums over the rows of the same ``key`` that were known shortly before each row.
+
+    A row counts from its time ``known`` on.  For each row, those count that
+    were known before its time ``at``, by at most ``within`` microseconds.
+    ``values`` are columns of exact numbers (whole or decimal), as each sum is
+    the difference of two running totals.  Sums over no row are 0; so are those
+    of rows without a key or without ``at``.
+    """
+    numbered = rows.select(F.struct(*rows.columns).alias("_row"), F.monotonically_increasing_id().alias("_id"), F.col(key).alias("_key"), micros(F.col(at)).alias("_at"), micros(F.col(known)).alias("_known"), *[v.alias(c) for c, v in values.items()])
+    # Each row stands in the timeline three times: where it becomes known, and at both ends of the span that it asks about.
+    parts = [(0, F.col("_known")), (1, F.col("_at")), (-1, F.col("_at") - within)]
+    moments = F.array(*[F.struct(F.lit(sign).alias("sign"), time.alias("time")) for sign, time in parts])
+    spread = numbered.select("*", F.explode(moments).alias("_m")).where("_key IS NOT NULL AND _m.time IS NOT NULL")
+    entry = F.col("_m.sign") == 0
+    line = Timeline(
+        spread.select("_id", "_key", F.col("_m.time").alias("_time"), F.col("_m.sign").alias("_sign"), F.when(F.col("_m.sign") == 1, F.col("_row")).alias("_row"), *[F.when(entry, F.col(c)).alias(f"_of_{c}") for c in values]),
+        "_key",
+        "_time",
+        ranges,
+    )
+    line.with_totals({c: F.col(f"_of_{c}") for c in values})
+    signed = lambda c: F.coalesce(F.when(F.col("_sign") == 1, F.col(c)).otherwise(-F.col(c)), F.lit(0))
+    sums = line.rows.where("_sign <> 0").groupBy("_id").agg(F.max_by("_row", "_sign").alias("_row"), *[F.sum(signed(c)).alias(c) for c in values])
+    alone = numbered.where("_key IS NULL OR _at IS NULL").select("_row", *[F.lit(0).alias(c) for c in values])
+    return sums.select("_row", *values).union(alone).select("_row.*", *values)
+
+
 def funnel(rows: DataFrame, key: str, time: str, kind: str, steps: list[str], within: int, ranges: int | None = None) -> DataFrame:
     """How far each ``key`` gets through ``steps``, one after the other, within so many microseconds.
 

@@ -19,6 +19,7 @@ from tessera.operators import curves
 from tessera.operators.drift import stability_index
 from tessera.operators.encoding import category_index, indexer, levels, with_category_index
 from tessera.operators.linear import EXACT_MAX_ITER, EXACT_TOL, coefficients, fit_logistic
+from tessera.operators.timeline import totals_before
 from tessera.plans.registry import job
 from tessera.session import read_table
 
@@ -134,6 +135,33 @@ def applicant_monthly_drift(spark: SparkSession, tables_dir: str, baseline_until
     return stability_index(df, "month", ["gender", "major"], ["age", "gpa", "hrs"])
 
 
+@job
+def applicant_history_features(spark: SparkSession, tables_dir: str, days: int = 30) -> DataFrame:
+    """What was known of an application's major when it was made, from applications received in the ``days`` before.
+
+    Gives the number of those applications, the share of high risk among those
+    with a risk, and their mean grade point average.  Grades count to
+    ten decimals; infinite grades are left out.
+    """
+    gpa = F.when(~F.isnan("gpa"), F.col("gpa")).try_cast("decimal(28,12)")
+    known = {
+        "n_history": F.lit(1),
+        "n_risk": F.col("risk").isNotNull().cast("int"),
+        "n_high": F.coalesce((F.col("risk") == "high").cast("int"), F.lit(0)),
+        "n_gpa": gpa.isNotNull().cast("int"),
+        "sum_gpa": gpa,
+    }
+    rows = applicants(spark, tables_dir).select("obs", "major", "gpa", "risk", "applied_at", "received_at")
+    found = totals_before(rows, "major", "applied_at", "received_at", days * 86_400_000_000, known)
+    return found.select(
+        "obs",
+        "applied_at",
+        F.col("n_history").cast("long").alias("n_history"),
+        F.try_divide("n_high", "n_risk").alias("high_share"),
+        F.try_divide(F.col("sum_gpa").cast("double"), "n_gpa").alias("mean_gpa"),
+    )
+
+
 # SQL stating the exact results of the jobs above (checks, not used by the jobs).
 LEVELS_SQL = "\nUNION ALL\n".join(
     f"SELECT '{c}' AS feature, {c} AS level, count(*) AS n FROM applicants GROUP BY {c}" for c in CATEGORY_COLUMNS
@@ -235,3 +263,9 @@ MONTHLY_DRIFT_SQL = """WITH r AS (
   FROM both_bins LEFT JOIN m USING (month, feature, bin) LEFT JOIN q USING (feature, bin)
 )
 SELECT month, feature, n_rows, sum((p - q) * ln(p / q)) AS drift FROM shares GROUP BY month, feature, n_rows"""
+HISTORY_FEATURES_SQL = """WITH a AS (SELECT row_number() OVER () AS i, * FROM applicants)
+SELECT a.obs, a.applied_at, count(h.i) AS n_history,
+  count(*) FILTER (WHERE h.risk = 'high') / CAST(nullif(count(h.risk), 0) AS DOUBLE) AS high_share,
+  avg(h.gpa) FILTER (WHERE NOT isnan(h.gpa)) AS mean_gpa
+FROM a LEFT JOIN a h ON h.major = a.major AND h.received_at < a.applied_at AND h.received_at >= a.applied_at - INTERVAL 30 DAY
+GROUP BY a.i, a.obs, a.applied_at"""

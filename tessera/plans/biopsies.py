@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from tessera.functions.keys import keyed_side
 from tessera.operators.cluster import fit_kmeans
 from tessera.operators.encoding import category_index, double_array, indexer
+from tessera.operators.gaps import fit_joint_normal
 from tessera.operators.linear import accuracy
 from tessera.operators.pca import PCAFit, fit_pca
 from tessera.operators.trees import fit_with_features, forest_classifier, tree_classifier, tree_nodes, tree_summary
@@ -173,3 +174,10 @@ def biopsy_label_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Diagnosis values by label index, as the tree classifier numbers them."""
     index = category_index(biopsies(spark, tables_dir), ["diagnosis"])
     return index.select(F.col("index").alias("label"), F.col("level").alias("diagnosis"))
+
+
+@job
+def biopsy_gap_filling(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every biopsy with its missing measurements estimated from those that it has."""
+    rows = read_table(spark, tables_dir, "biopsies").select("sample_id", *MEASUREMENTS)
+    return fit_joint_normal(rows, MEASUREMENTS).fill(rows)

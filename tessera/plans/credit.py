@@ -15,6 +15,7 @@ from datetime import datetime
 
 from pyspark.ml import Pipeline, PipelineModel
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
+from pyspark.ml.regression import IsotonicRegression
 from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,8 @@ L1_GRID = [0.01, 0.1, 0.8]
 CV_PARALLELISM = 6
 # Applications before this time train the replayed model.
 REPLAY_CUTOFF = datetime(2026, 4, 1)
+# Applications from then until this time calibrate its probabilities.
+CALIBRATION_END = datetime(2026, 5, 16)
 
 
 def staged_pipeline(reg: float = 0.3, l1_ratio: float = 0.8, unseen_features: str = "error", **solver) -> Pipeline:
@@ -219,6 +222,49 @@ def credit_replay_unseen(spark: SparkSession, tables_dir: str, cutoff: datetime
     return with_category_index(later, index, places).agg(F.count_if(unseen).alias("n_left_out"), F.count(F.lit(1)).alias("n_later"))
 
 
+@dataclass
+class CalibrationReport:
+    scored: DataFrame
+    errors: DataFrame
+    model: PipelineModel
+    model_path: str
+
+
+def credit_calibration_report(
+    spark: SparkSession, tables_dir: str, fit_end: datetime = REPLAY_CUTOFF, calibration_end: datetime = CALIBRATION_END
+) -> CalibrationReport:
+    """Fit the staged model on applications before ``fit_end``, calibrate it on those until ``calibration_end``, score the rest.
+
+    The calibration is the non-decreasing function of the model's probability
+    that comes closest to the labels.  It is stored as the model's last stage,
+    so new applications get both values at once.  Rows with a gender, major or
+    risk level unseen in the fit are left out.  Without calibrating rows the
+    model has no such stage and ``calibrated`` is null.  ``errors`` gives the
+    mean squared error of both values against the labels.
+    """
+    rows = complete(applicants(spark, tables_dir))
+    fitted, calibrated = (F.col("applied_at") < F.lit(t).cast("timestamp_ntz") for t in (fit_end, calibration_end))
+    model = staged_pipeline().fit(rows.where(fitted))
+    later = mark_seen(model, rows.where(~fitted)).where("seen")
+    calibrating = model.transform(later.where(calibrated)).select("probability", "label")
+    if not calibrating.isEmpty():
+        isotonic = IsotonicRegression(featuresCol="probability", featureIndex=1, labelCol="label", predictionCol="calibrated")
+        model = PipelineModel(stages=[*model.stages, isotonic.fit(calibrating)])
+    path = work_path(spark, "credit_calibrated_model", unique=True)
+    model.write().save(path)
+    out = model.transform(later.where(~calibrated))
+    value = F.col("calibrated") if "calibrated" in out.columns else F.lit(None).cast("double")
+    scored = out.select("obs", "label", positive_probability().alias("probability"), value.alias("calibrated"))
+    off = lambda c: F.avg((F.col(c) - F.col("label")) ** 2).alias(c)
+    return CalibrationReport(scored, scored.agg(off("probability"), off("calibrated")), model, path)
+
+
+@job
+def credit_risk_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Later applications with the model's probability of high risk, as it is and calibrated to how often it proves right."""
+    return credit_calibration_report(spark, tables_dir).scored
+
+
 @job
 def credit_cv_tuning(spark: SparkSession, tables_dir: str, seed: int = 42) -> DataFrame:
     """Two-fold cross-validated AUC of the staged model over the penalty grid."""

@@ -49,13 +49,14 @@ def data_lines(lines: DataFrame, header: bool = True) -> DataFrame:
     return lines.where(F.col("line_no") != 1) if header else lines
 
 
-def _prepared(line: Column, fmt: LineFormat) -> Column:
+def split_fields(line: Column, fmt: LineFormat) -> Column:
+    """The fields of a line as an array of text."""
     out = line
     if fmt.strip_suffix:
         out = F.regexp_replace(out, "\\Q" + fmt.strip_suffix + "\\E\\z", "")
     if fmt.trim:
         out = trim_spaces(out)
-    return out
+    return split_keep_empty(out, fmt.separator)
 
 
 def parse_lines(lines: DataFrame, fmt: LineFormat) -> DataFrame:
@@ -65,8 +66,7 @@ def parse_lines(lines: DataFrame, fmt: LineFormat) -> DataFrame:
     (array<string>) and ``reason`` (null for a valid line).
     """
     rows = data_lines(lines, fmt.header).select("file_name", "line_no", "line")
-    fields = split_keep_empty(_prepared(F.col("line"), fmt), fmt.separator)
-    rows = rows.withColumn("fields", fields)
+    rows = rows.withColumn("fields", split_fields(F.col("line"), fmt))
     reason: Column | None = None
     for name, check in fmt.checks:
         failed = ~F.coalesce(check(F.col("fields")), F.lit(False))

@@ -53,6 +53,8 @@ CASES = [
     (shelters.shelter_city_profile, shelters.CITY_PROFILE_SQL),
     (applicants.applicant_monthly_drift, applicants.MONTHLY_DRIFT_SQL),
     (deliveries.delivered_file_copies, deliveries.FILE_COPIES_SQL),
+    (deliveries.delivered_file_schemas, deliveries.FILE_SCHEMAS_SQL),
+    (applicants.applicant_history_features, applicants.HISTORY_FEATURES_SQL),
 ]
 
 
