@@ -213,12 +213,17 @@ def corpus_rarity(texts: DataFrame) -> Rarity:
 
 
 def candidate_pairs(nodes: DataFrame) -> DataFrame:
-    """Every ``node`` (``a``) with the first text (``b``) of each of its ``bands``: the one that shares most bands with others."""
-    members = nodes.select("node", F.explode("bands").alias("key"))
+    """Every ``node`` (``a``) with the first text (``b``) of each of its ``bands``: the one that shares most bands with others.
+
+    Of several such texts, the one of least ``weight`` comes first.  It has the
+    least of its own beside what all share, so others differ from it in common
+    only where they are alike.
+    """
+    members = nodes.select("node", "weight", F.explode("bands").alias("key"))
     sizes = members.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1")
     shared = cut_lineage(members.join(sizes, "key"))
     ties = shared.groupBy("node").agg(F.sum("n").alias("ties"))
-    firsts = shared.join(ties, "node").groupBy("key").agg(F.min(F.struct(-F.col("ties"), F.col("node"))).getField("node").alias("first"))
+    firsts = shared.join(ties, "node").groupBy("key").agg(F.min(F.struct(-F.col("ties"), F.col("weight"), F.col("node"))).getField("node").alias("first"))
     return shared.join(firsts, "key").where("node != first").select(F.col("node").alias("a"), F.col("first").alias("b")).distinct()
 
 
@@ -305,18 +310,21 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            bands = []
+            bands, sizes = [], []
             for t in batch.column("text"):
                 grams, times = shingles(t.as_py(), hashes)
-                bands.append(band_keys(weighted_samples(grams, rarity.weights(grams, times))) if len(grams) else [])
-            yield pa.RecordBatch.from_arrays([batch.column("doc_id"), batch.column("digest"), pa.array(bands, pa.list_(pa.int64()))], ["doc_id", "digest", "bands"])
+                weights = rarity.weights(grams, times)
+                bands.append(band_keys(weighted_samples(grams, weights)) if len(grams) else [])
+                sizes.append(weights.sum(dtype=np.float64))
+            columns = [batch.column("doc_id"), batch.column("digest"), pa.array(bands, pa.list_(pa.int64())), pa.array(sizes, pa.float64())]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "digest", "bands", "weight"])
 
     digest = F.unhex(F.sha2(text, 256))
     texts = docs.select(docs[id_col].cast("long").alias("doc_id"), digest.alias("digest"), text.alias("text"))
-    signed = texts.mapInArrow(sign, "doc_id long, digest binary, bands array<long>")
+    signed = texts.mapInArrow(sign, "doc_id long, digest binary, bands array<long>, weight double")
     signed = cut_lineage(signed.withColumn("row", F.monotonically_increasing_id()))
     # From here on, equal texts are one node, named after one of their rows.
-    nodes = cut_lineage(signed.groupBy("digest").agg(F.min("row").alias("node"), F.first("bands").alias("bands")))
+    nodes = cut_lineage(signed.groupBy("digest").agg(F.min("row").alias("node"), F.first("bands").alias("bands"), F.first("weight").alias("weight")))
 
     pairs = cut_lineage(candidate_pairs(nodes))
     named = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct().join(nodes, "node").select("node", "digest")
