@@ -56,6 +56,8 @@ _DRAWS = 2**16
 _R = _random.gamma(2.0, 1.0, _DRAWS).astype(np.float32)
 _LOG_C = np.log(_random.gamma(2.0, 1.0, _DRAWS)).astype(np.float32)
 _BETA = _random.random(_DRAWS).astype(np.float32)
+#: What each draw adds to a rank and divides by, worked out once.
+_OFFSET, _PER_R = (_LOG_C + _R * (_BETA - 1)).astype(np.float32), (1 / _R).astype(np.float32)
 
 
 def _mixed(x: np.ndarray) -> np.ndarray:
@@ -123,10 +125,9 @@ def weighted_samples(grams: np.ndarray, weights: np.ndarray) -> np.ndarray:
     # A few hundred shingles at a time stay in the processor's cache.
     for at in range(0, len(grams), 512):
         g = grams[at : at + 512]
-        draw = ((g[None, :] * _TURNS[:, None]) >> np.uint64(48)).astype(np.int64)
-        r, beta = _R.take(draw), _BETA.take(draw)
-        step = np.floor(log_weights[None, at : at + 512] / r + beta)
-        rank = _LOG_C.take(draw) - r * (step - beta + 1)
+        draw = ((g[None, :] * _TURNS[:, None]) >> np.uint64(48)).view(np.int64)
+        step = np.floor(log_weights[None, at : at + 512] * _PER_R.take(draw, mode="clip") + _BETA.take(draw, mode="clip"))
+        rank = _OFFSET.take(draw, mode="clip") - _R.take(draw, mode="clip") * step
         first = rank.argmin(axis=1)
         value = rank[samples, first]
         better = value < best
