@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from tessera.operators.cluster_choice import compare_cluster_counts
 from tessera.operators.matched import matched_logistic, set_sums
-from tessera.operators.neighbours import nearest_neighbours
+from tessera.operators.neighbours import Regions, nearest_neighbours
 from tessera.operators.trees import bootstrap_draws, out_of_bag_scores
 
 
@@ -115,3 +115,24 @@ def test_neighbours_are_near_without_comparing_all(spark):
     assert (got >= true - 1e-9).all() and np.mean(got <= 1.1 * true + 1e-9) >= 0.95
     assert all(found[i].nearest != i for i in found)
     assert nearest_neighbours(table.limit(1)).count() == 0
+
+
+def test_neighbours_across_regions_without_a_shuffle_for_each_level(spark):
+    pick = np.random.default_rng(6)
+    x = np.concatenate([pick.normal(size=(4000, 6)) * [9, 9, 9, 1, 1, 1], np.zeros((3000, 6))])
+    rows = [(f"p{i}", i, v) for i, v in enumerate(x.tolist())]
+    table = spark.createDataFrame(rows, "id string, number long, position array<double>")
+    near = nearest_neighbours(table, cell_size=300, name="number", region_size=1000)
+    # One shuffle takes positions to their regions and one compares what was found there, however many trees and levels.
+    assert near._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+    found = {r.id: r for r in near.collect()}
+    true = np.sqrt(((x[:, None] - x[None]) ** 2).sum(axis=2) + np.diag(np.full(len(x), np.inf))).min(axis=1)
+    got = np.array([found[f"p{i}"].distance for i in range(len(x))])
+    assert (got >= true - 1e-9).all() and np.mean(got <= 1.1 * true + 1e-9) >= 0.95
+    assert all(found[f"p{i}"].nearest != i and np.linalg.norm(x[i] - x[found[f"p{i}"].nearest]) == pytest.approx(got[i]) for i in range(len(x)))
+
+
+def test_equal_positions_are_dealt_to_several_regions():
+    same = Regions(np.zeros((500, 3)), 50_000, 1000, 1)
+    region = same.of(np.zeros((50_000, 3)), np.arange(50_000))
+    assert np.bincount(region).max() == 1000
